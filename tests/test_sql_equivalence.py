@@ -43,3 +43,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+def test_counter_increase_matches_sql(spark, sf001):
+    from tollbook.plans import gateway
+
+    assert_same_rows(gateway.counter_increase(spark, sf001), sf001, gateway.COUNTER_INCREASE_SQL)
+
+
+def test_backfill_windows_matches_sql(spark, sf001):
+    from tollbook.plans import gateway
+
+    assert_same_rows(gateway.backfill_windows(spark, sf001), sf001, gateway.BACKFILL_WINDOWS_SQL)

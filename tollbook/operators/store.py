@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.columns import MICROS_PER_DAY, floor_to_grid
 from tollbook.operators.merge import merge_batch, null_safe_key_match, untouched_rows
-from tollbook.schema import DEFAULT_AS_OF, FACT_COLUMNS
+from pyspark.sql import types as T
+
+from tollbook.schema import DEFAULT_AS_OF, FACT_COLUMNS, FACT_SCHEMA
 from tollbook.session import checkpoint_root, new_work_dir
 
 PARTITION_COLUMNS = ["source_system", "window_date"]
 
+# Stored layout: the fact columns plus the derived partition date.
+STORE_SCHEMA = T.StructType(list(FACT_SCHEMA.fields) + [T.StructField("window_date", T.DateType())])
+
 
 def _with_partition_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("window_date", F.to_date(floor_to_grid("window_start", MICROS_PER_DAY)))
@@ -43,7 +48,7 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """The stored facts in fact column order (partition columns dropped)."""
-        return self.spark.read.parquet(self.path).select(*FACT_COLUMNS)
+        return self._read_partitions().select(*FACT_COLUMNS)
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -51,7 +56,9 @@ class FactStore:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def _read_partitions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        if not self.exists():
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def create(self, facts: DataFrame) -> FactStore:
         """Write ``facts`` as the whole table (used to seed a new store)."""
@@ -80,17 +87,22 @@ class FactStore:
         batch = batch.checkpoint(eager=True)
         batch_p = _with_partition_columns(batch)
         touched = batch_p.select(*PARTITION_COLUMNS).distinct()
-        stored_all = self._read_partitions() if base is None else _with_partition_columns(base.select(*FACT_COLUMNS))
+        layered = base is not None and self.exists()
+        if base is None:
+            stored_all = self._read_partitions()
+        elif layered:
+            # Partitions rewritten by earlier merges come from this store.
+            stored_all = _with_partition_columns(self.overlay(base))
+        else:
+            stored_all = _with_partition_columns(base.select(*FACT_COLUMNS))
         max_id = stored_all.agg(F.max("id")).first()[0] or 0
-        if base is not None and self.exists():
-            max_id = max(max_id, self._read_partitions().agg(F.max("id")).first()[0] or 0)
         # The touched set has one row per (source, day), bounded by the
         # calendar rather than by data volume, so it is broadcast to prune.
         stored = stored_all.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS)
         written = merge_batch(stored, batch, run_time, max_stored_id=max_id)
         kept = untouched_rows(stored, batch)
         merged = _with_partition_columns(kept.unionByName(written)).hint("rebalance", *PARTITION_COLUMNS)
-        if base is None:
+        if base is None or layered:
             # Reading and overwriting the same partitions: stage first.
             source = new_work_dir(spark, "merge-staging")
             merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(source)

@@ -29,9 +29,12 @@ def open_store(spark: SparkSession, store_dir: str | None = None) -> FactStore:
 def merge_into_facts(spark: SparkSession, folder: str, records: DataFrame, run_time: dt.datetime, store_dir: str | None = None, order="seq") -> DataFrame:
     """Validate, collapse and upsert canonical ``records`` against the folder's
     ``usage_facts``; the rewritten partitions go to the store.  Returns the
-    rows written for the batch keys."""
+    rows written for the batch keys.  ``order`` names the column(s) whose
+    highest value wins among records of one key."""
     valid, _rejected = ops.split_conformed(records)
-    latest = ops.cast_canonical(ops.last_write_wins(valid, order)) if order else ops.cast_canonical(valid)
+    if order is None:
+        valid, order = valid.withColumn("_order", F.lit(0)), "_order"
+    latest = ops.cast_canonical(ops.last_write_wins(valid, order))
     store = open_store(spark, store_dir)
     return store.merge(latest, run_time, base=read_table(spark, folder, "usage_facts")).select(*FACT_COLUMNS)
 
@@ -178,3 +181,11 @@ WHERE source_system = 'opencode'
   AND epoch_us(created_at) >= 1780272000000000
   AND ((epoch_us(window_start) // 60000000) % 60) NOT IN (0, 15, 30, 45)
 """
+
+
+def merged_canonical(spark: SparkSession, folder: str, records: DataFrame, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None, order="seq") -> DataFrame:
+    """Merge ``records`` like :func:`merge_into_facts` and return the written
+    rows as canonical records."""
+    from tollbook.schema import CANONICAL_COLUMNS
+
+    return merge_into_facts(spark, folder, records, run_time, store_dir, order).select(*CANONICAL_COLUMNS)
