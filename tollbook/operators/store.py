@@ -27,7 +27,7 @@ from tollbook.operators.merge import merge_batch, null_safe_key_match, untouched
 from pyspark.sql import types as T
 
 from tollbook.schema import DEFAULT_AS_OF, FACT_COLUMNS, FACT_SCHEMA
-from tollbook.session import checkpoint_root, new_work_dir
+from tollbook.session import materialize, new_work_dir
 
 PARTITION_COLUMNS = ["source_system", "window_date"]
 
@@ -82,9 +82,8 @@ class FactStore:
         merge.
         """
         spark = self.spark
-        checkpoint_root(spark)
         # The batch is read several times below; cut its lineage once.
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch, "merge-batch")
         batch_p = _with_partition_columns(batch)
         touched = batch_p.select(*PARTITION_COLUMNS).distinct()
         layered = base is not None and self.exists()

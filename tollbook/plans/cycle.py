@@ -26,7 +26,7 @@ from tollbook.operators.store import FactStore
 from tollbook.plans import ingest
 from tollbook.plans.merge import merge_into_facts
 from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF, DEFAULT_LAG, MEASUREMENT_BASES
-from tollbook.session import new_work_dir, use_utc
+from tollbook.session import materialize, new_work_dir, use_utc
 from tollbook.sources import payloads as pl
 from tollbook.sources.tables import read_table
 
@@ -126,21 +126,17 @@ def run_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_
     payloads = read_table(spark, folder, "landed_payloads")
     failures = {r["source_system"] for r in source_failures(payloads, as_of, lag).collect() if r["failed"]}
     rows = cycle_rows(spark, folder, as_of, lag)
-    batch = _union_rows(rows, failures)
+    # Materialise the cycle's records once: the merge and the counts both read them.
+    batch = materialize(_union_rows(rows, set()), "cycle-batch")
+    sent = batch.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
     store = FactStore(spark, store_dir or new_work_dir(spark, "usage_facts"))
     base = read_table(spark, folder, "usage_facts")
-    store.merge(batch, as_of, base=base)
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(s).alias("source_system"), F.col("n").alias("rows"))
-        for s, df in rows.items()
-    ]
-    count_df = counts[0]
-    for c in counts[1:]:
-        count_df = count_df.unionByName(c)
     failed_col = F.col("source_system").isin(list(failures)) if failures else F.lit(False)
-    outcomes = count_df.select(
+    store.merge(batch.filter(~failed_col), as_of, base=base)
+    tried = spark.createDataFrame([(s,) for s in SOURCES], "source_system string")
+    outcomes = tried.join(sent, "source_system", "left").select(
         "source_system",
-        F.when(failed_col, F.lit(0)).otherwise(F.col("rows")).cast("bigint").alias("rows_written"),
+        F.when(failed_col, F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows_written"),
         failed_col.alias("failed"),
         F.lit(2 if failures else 0).cast("int").alias("exit_status"),
     )
@@ -164,17 +160,12 @@ def ingest_outcomes(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
     payloads = read_table(spark, folder, "landed_payloads")
     failures = {r["source_system"] for r in source_failures(payloads, as_of, lag).collect() if r["failed"]}
     rows = cycle_rows(spark, folder, as_of, lag)
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(s).alias("source_system"), F.col("n").alias("rows"))
-        for s, df in rows.items()
-    ]
-    count_df = counts[0]
-    for c in counts[1:]:
-        count_df = count_df.unionByName(c)
+    sent = _union_rows(rows, set()).groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
+    tried = spark.createDataFrame([(s,) for s in SOURCES], "source_system string")
     failed_col = F.col("source_system").isin(list(failures)) if failures else F.lit(False)
-    return count_df.select(
+    return tried.join(sent, "source_system", "left").select(
         "source_system",
-        F.when(failed_col, F.lit(0)).otherwise(F.col("rows")).cast("bigint").alias("rows_written"),
+        F.when(failed_col, F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows_written"),
         failed_col.alias("failed"),
         F.lit(2 if failures else 0).cast("int").alias("exit_status"),
     )

@@ -17,7 +17,7 @@ from tollbook.functions.columns import MICROS_PER_MINUTE
 from tollbook.operators import merge as ops
 from tollbook.operators.store import FactStore
 from tollbook.schema import DEFAULT_AS_OF, FACT_COLUMNS
-from tollbook.session import new_work_dir, use_utc
+from tollbook.session import materialize, new_work_dir, use_utc
 from tollbook.sources.tables import read_table
 
 
@@ -119,10 +119,7 @@ def replay_tables(spark: SparkSession, folder: str, run_time: dt.datetime = DEFA
     stored = read_table(spark, folder, "usage_facts")
     staged = read_table(spark, folder, "staged_usage")
     _, once, _ = ops.upsert(stored, staged, run_time)
-    from tollbook.session import checkpoint_root
-
-    checkpoint_root(spark)
-    once = once.checkpoint(eager=True)
+    once = materialize(once, "replay-once")
     _, twice, _ = ops.upsert(once, staged, second_run_time or run_time)
     return once, twice
 

@@ -85,3 +85,15 @@ def utc(ts: str | dt.datetime | None) -> dt.datetime | None:
     text = ts.strip().replace("T", " ").replace("Z", "")
     parsed = dt.datetime.fromisoformat(text)
     return parsed.replace(tzinfo=UTC) if parsed.tzinfo is None else parsed.astimezone(UTC)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the input
+    only once, and the copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
