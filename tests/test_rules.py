@@ -222,3 +222,31 @@ def test_manual_csv_quotes_padding_and_rejects(spark):
         ("m, x", 10, 0, None, "me"), ("m2", 0, 0, None, "me")]
     placed = ingest.placed_manual_records(payloads).filter("reject is not null").select("record_no", "reject").collect()
     assert sorted((r[0], r[1]) for r in placed) == [(3, "bad_date"), (4, "no_date")]
+
+
+def test_daily_report_envelopes(spark):
+    # Made-up daily reports: one per envelope, an unknown shape, a 404, and the NDJSON file
+    # a download_url points to (with a blank and a broken line).
+    d = [ts(2026, 5, i) for i in range(1, 8)]
+    rec = '{"model": "gpt-4o", "model_id": "g", "total_prompt_tokens": 100.4, "total_completion_tokens": 20.5}'
+    rows = [
+        (1, "copilot", "daily_report", None, d[0], d[1], 200, "r1", '{"download_url": "f1"}', 1),
+        (2, "copilot", "daily_report_ndjson", None, d[0], d[1], 200, "f1", rec + '\n\n{"model": "x", "lines_accepted": 10}\n{"broken', 2),
+        (3, "copilot", "daily_report", None, d[1], d[2], 200, "r2", "[" + rec + "]", 3),
+        (4, "copilot", "daily_report", None, d[2], d[3], 200, "r3", '{"models": [{"lines_accepted": 0, "lines_suggested": 50}]}', 4),
+        (5, "copilot", "daily_report", None, d[3], d[4], 200, "r4", '{"data": [{"model_name": "", "lines_suggested": 2}]}', 5),
+        (6, "copilot", "daily_report", None, d[4], d[5], 200, "r5", '{"other": []}', 6),
+        (7, "copilot", "daily_report", None, d[5], d[6], 404, "r6", "", 7),
+    ]
+    payloads = spark.createDataFrame(rows, "payload_id long, source_system string, kind string, identity string, "
+                                     "window_start timestamp, window_end timestamp, http_status int, url string, body string, seq long")
+    got = sorted((r["window_start"].day, r["model"], r["model_id"], r["input_tokens"], r["output_tokens"], r["measurement_basis"])
+                 for r in ingest.daily_report_rows(payloads).collect())
+    assert got == [
+        (1, "gpt-4o", "g", 100, 21, "provider_aggregate"),
+        (1, "x", "github-copilot-org-daily", 180, 150, "derived_estimate"),
+        (2, "gpt-4o", "g", 100, 21, "provider_aggregate"),
+        (4, "copilot-completions", "github-copilot-org-daily", 36, 30, "derived_estimate"),
+    ]
+    reasons = {r["payload_id"]: r["reason"] for r in ingest.quarantine_reasons(payloads).collect()}
+    assert reasons == {6: "unknown_shape", 7: "not_found"}

@@ -55,3 +55,19 @@ def test_backfill_windows_matches_sql(spark, sf001):
     from tollbook.plans import gateway
 
     assert_same_rows(gateway.backfill_windows(spark, sf001), sf001, gateway.BACKFILL_WINDOWS_SQL)
+
+
+def test_payload_quarantine_matches_sql(spark, sf001):
+    from tollbook.plans import ingest
+
+    assert_same_rows(ingest.payload_quarantine(spark, sf001), sf001, ingest.PAYLOAD_QUARANTINE_SQL)
+
+
+def test_payload_quarantine_on_odd_rows(spark):
+    import os
+
+    from tests.conftest import data_root
+    from tollbook.plans import ingest
+
+    odd = os.path.join(data_root(), "odd")
+    assert_same_rows(ingest.payload_quarantine(spark, odd), odd, ingest.PAYLOAD_QUARANTINE_SQL)
