@@ -33,12 +33,6 @@ from tollbook.sources.tables import read_table
 ORDER = "_order"
 
 
-def _canonical(df: DataFrame, **cols: Column) -> DataFrame:
-    """Select canonical columns (given expressions or same-named columns) plus the order."""
-    exprs = [cols.get(c, F.col(c)).alias(c) if c in cols else F.col(c) for c in CANONICAL_COLUMNS]
-    return df.select(*exprs, F.col(ORDER))
-
-
 # ---------------------------------------------------------------------------
 # Gateway increase answers
 # ---------------------------------------------------------------------------
