@@ -27,7 +27,7 @@ MOST_REPEATS = 3
 #: Blocks that a mix consists of.
 BLOCKS = 1 << 18
 #: Documents in a shard, about.
-SHARD_ROWS = 50_000
+SHARD_ROWS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 20_260_601
 
