@@ -33,12 +33,14 @@ from tollbook.sources.tables import read_table
 
 #: Sets are linked from this percentage of their union on.
 LEAST_PERCENT = 75
-#: Segments for sets of up to that many shingles; each further band doubles both.  With so many, a set of
-#: six shingles or more has too few non-empty segments with a chance below one in a million million.
-SEGMENT_BITS = 10
+#: Binary logarithm of the number of segments by that of the largest size in a band; above, half a segment for
+#: each shingle.  The chance that a set has fewer subsets than it must index is below one in a million million.
+SEGMENT_BITS = {4: 10, 5: 6, 6: 6, 7: 7}
 #: Largest set that is indexed as one segment, and smallest one that is indexed by many.
 ONE_SEGMENT, MANY_SEGMENTS = 7, 6
 COST_BITS = 16
+#: What the cost of a subset of one shingle is raised by, as it is shared by chance more often than larger ones.
+SINGLE_COST = 6
 COST_BLOCKS, COST_SALTS = 16, 32
 
 
@@ -54,26 +56,37 @@ def subset_keys(tokens: np.ndarray, costs: np.ndarray) -> np.ndarray:
         whole = tokens.sum(dtype=np.uint64, keepdims=True)
         keys.append(mix64(np.concatenate([whole, whole - tokens])))
     if size >= MANY_SEGMENTS:
-        largest = size * 4 // 3
-        band = max(0, (size - 1).bit_length() - SEGMENT_BITS)
+        largest, band = size * 4 // 3, max(4, (size - 1).bit_length())
         while True:
-            top = 1 << (SEGMENT_BITS + band)
-            differ = (size + min(largest, top)) // 7
-            segment = tokens >> np.uint64(64 - SEGMENT_BITS - band)
+            differ = (size + min(largest, 1 << band)) // 7
+            segment = tokens >> np.uint64(64 - SEGMENT_BITS.get(band, band - 1))
             first = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
             subset = mix64(np.add.reduceat(tokens, first) + np.uint64(band))
-            cost = np.minimum.reduceat(costs[tokens >> np.uint64(64 - COST_BITS)], first)
+            cost = np.minimum.reduceat(costs[tokens >> np.uint64(64 - COST_BITS)], first).astype(np.uint64)
+            cost += np.uint64(SINGLE_COST) * (np.diff(first, append=size) == 1)
             # The cost leads, so that the order of the keys is the order of choice.
-            made = (cost.astype(np.uint64) << np.uint64(56)) | (subset >> np.uint64(8))
+            made = (cost << np.uint64(56)) | (subset >> np.uint64(8))
             keys.append(np.partition(made, differ)[: differ + 1] if differ + 1 < len(made) else made)
-            if largest <= top:
+            if largest <= 1 << band:
                 break
             band += 1
     return np.unique(np.concatenate(keys)) if len(keys) > 1 else np.unique(keys[0])
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """For each of as many ranges of hashes as the set has shingles, up to twice, whether it holds an odd number."""
+    bits = max(6, (len(tokens) - 1).bit_length())
+    return np.packbits(np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """A number of shingles that two sets differ in at least: each turns one bit of the sketches."""
+    x, y = (np.unpackbits(np.frombuffer(s, dtype=np.uint8)) for s in sorted((one, other), key=len))
+    return np.count_nonzero(x ^ (y.reshape(len(x), -1).sum(axis=1) & 1))
+
+
 def segment_costs(docs: DataFrame) -> np.ndarray:
-    """A cost from 0 to 255 for each range of shingle hashes, by how many documents hold a shingle of it.
+    """A cost below 256 for each range of shingle hashes, by how many documents hold a shingle of it.
 
     The table has a fixed size, whatever the corpus; it steers the choice of
     subsets and never the result.
@@ -99,7 +112,7 @@ def segment_costs(docs: DataFrame) -> np.ndarray:
     if not rows:
         return np.zeros(1 << COST_BITS, dtype=np.uint8)
     counts = np.concatenate([np.frombuffer(r["counts"], dtype="<u8") for r in sorted(rows, key=lambda r: r["block"])])
-    return np.minimum(16 * np.log2(1 + counts / max(counts.mean(), 1)), 255).astype(np.uint8)
+    return np.minimum(16 * np.log2(1 + counts / max(counts.mean(), 1)), 255 - SINGLE_COST).astype(np.uint8)
 
 
 def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
@@ -158,24 +171,37 @@ def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
     return meetings.groupBy("meeting", "lead", "class").agg(F.sum("weight").alias("weight"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of classes whose sets are similar enough."""
+def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of classes that may be similar enough by their sizes and sketches."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            near = [7 * least_difference(x, y) <= n for x, y, n in zip(batch["one"], batch["other"], batch["sizes"])]
+            yield batch.loc[near, ["a", "b"]]
+
+    sides = pairs.join(classes.selectExpr("class AS a", "size AS na", "sketch AS one"), "a")
+    sides = sides.join(classes.selectExpr("class AS b", "size AS nb", "sketch AS other"), "b")
+    sides = sides.where(f"100 * least(na, nb) >= {LEAST_PERCENT} * greatest(na, nb)")
+    near = sides.selectExpr("a", "b", "one", "other", "na + nb AS sizes").mapInPandas(compare, "a long, b long")
+    return materialize(near, "plausible-pairs")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of classes whose whole sets are similar enough, by a text of each class."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = []
-            for one, other in zip(batch["one"], batch["other"]):
-                x, y = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+            for x, y in zip(shingle_sets(list(batch["one"])), shingle_sets(list(batch["other"]))):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 linked.append(100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
             yield batch.loc[linked, ["a", "b"]]
 
-    small = F.col("size")
-    sides = pairs.join(sets.select(F.col("class").alias("a"), small.alias("na")), "a").join(sets.select(F.col("class").alias("b"), small.alias("nb")), "b")
-    sides = sides.where(f"100 * least(na, nb) >= {LEAST_PERCENT} * greatest(na, nb)").select("a", "b")
-    sides = sides.join(sets.select(F.col("class").alias("a"), F.col("tokens").alias("one")), "a")
-    sides = sides.join(sets.select(F.col("class").alias("b"), F.col("tokens").alias("other")), "b")
-    return sides.mapInPandas(check, "a long, b long")
+    needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    chosen = classes.join(needed, "class").select("class", "doc_id", "size")
+    texts = materialize(docs.join(chosen, "doc_id").select("class", "text").dropDuplicates(["class"]), "texts")
+    sides = pairs.join(texts.selectExpr("class AS a", "text AS one"), "a").join(texts.selectExpr("class AS b", "text AS other"), "b")
+    return materialize(sides.mapInPandas(check, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -192,29 +218,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(len(s), fingerprint(s)) for s in shingle_sets(list(batch["text"]))]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [n for n, _ in sets], "class": [c for _, c in sets]})
+            sets = [(len(s), fingerprint(s), sketch(s)) for s in shingle_sets(list(batch["text"]))]
+            yield pd.DataFrame(sets, columns=["size", "class", "sketch"]).assign(doc_id=batch["doc_id"])
 
-    described = materialize(docs.mapInPandas(describe, f"doc_id {kind}, size long, class long"), "described")
+    described = materialize(docs.mapInPandas(describe, f"doc_id {kind}, size long, class long, sketch binary"), "described")
     partitions = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     meetings = materialize(shared_subsets(docs, partitions), "meetings")
 
-    def read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for begin in range(0, len(batch), 1000):
-                some = batch.iloc[begin : begin + 1000]
-                sets = list(shingle_sets(list(some["text"])))
-                yield pd.DataFrame({"class": some["class"], "size": [len(s) for s in sets], "tokens": [s.tobytes() for s in sets]})
-
-    # The text of one document of each class that met another one.
-    members = described.join(meetings.select("class").distinct(), "class").where("doc_id IS NOT NULL")
-    chosen = members.groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    with_text = docs.join(chosen, "doc_id").select("class", "text")
-    sets = materialize(with_text.mapInPandas(read_sets, "class long, size long, tokens binary").dropDuplicates(["class"]), "sets")
+    met = described.join(meetings.select("class").distinct(), "class").where("doc_id IS NOT NULL")
+    classes = met.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    classes = materialize(classes, "classes")
 
     closest = meetings.where("class <> lead").groupBy("class", "lead").agg(F.sum("weight").alias("weight"))
     closest = closest.groupBy("class").agg(F.max_by("lead", F.struct("weight", "lead")).alias("lead"))
-    links = materialize(verified(closest.select(F.col("lead").alias("a"), F.col("class").alias("b")), sets), "links")
+    links = verified(plausible(closest.select(F.col("lead").alias("a"), F.col("class").alias("b")), classes), classes, docs)
     joined = components(links)
 
     # Meetings of classes that are not yet connected.
@@ -224,10 +241,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = materialize(placed.join(open_.select("meeting"), "meeting"), "open-meetings")
     other = placed.select("meeting", F.col("class").alias("other"), F.col("component").alias("other_component"))
     rest = placed.join(other, "meeting").where("class < other AND component <> other_component")
-    rest = materialize(rest.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), "open-pairs")
-    more = materialize(verified(rest, sets), "links")
-    if not more.isEmpty():
-        joined = components(links.union(more))
+    rest = plausible(rest.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), classes)
+    if not rest.isEmpty():
+        joined = components(links.union(verified(rest, classes, docs)))
 
     named = described.join(joined.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("component", F.coalesce("component", "class"))
