@@ -27,8 +27,8 @@ SEED = 7
 #: Characters whose trigrams are counted at a time.
 CHUNK = 1_000_000
 UNDETERMINED = "und"
-#: Cosine below which a text is not in any learned language.
-LEAST_SCORE = 0.2
+#: Cosine below which a text is in no learned language, and characters from which on a text is long enough to tell.
+LEAST_SCORE, TELLING_CHARS = 0.1, 200
 
 
 @cache
@@ -167,4 +167,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose text has no letter or is in none of the languages that ``lang`` names."""
     prototypes = learn_prototypes(docs.where(~held_out()))
-    return identify(docs, prototypes).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_SCORE) | (F.length("text") < TELLING_CHARS))
+    return identify(docs, prototypes).where(known).select(docs.columns)
