@@ -42,6 +42,8 @@ COST_BITS = 16
 #: What the cost of a subset of one shingle is raised by, as it is shared by chance more often than larger ones.
 SINGLE_COST = 6
 COST_BLOCKS, COST_SALTS = 16, 32
+#: Classes in a part of a large meeting, about, and pairs that are compared at a time.
+MEETING_PART, PAIRS_TOGETHER = 2000, 300_000
 
 
 def fingerprint(tokens: np.ndarray) -> int:
@@ -79,10 +81,32 @@ def sketch(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
 
 
-def least_difference(one: bytes, other: bytes) -> int:
-    """A number of shingles that two sets differ in at least: each turns one bit of the sketches."""
-    x, y = (np.unpackbits(np.frombuffer(s, dtype=np.uint8)) for s in sorted((one, other), key=len))
-    return np.count_nonzero(x ^ (y.reshape(len(x), -1).sum(axis=1) & 1))
+def similar_sketches(sketches: list[bytes], sizes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the sets at places ``a`` and ``b`` may be similar enough by their sizes and sketches.
+
+    Every shingle that two sets differ in turns one bit, so they differ in as
+    many as their sketches do at least.  The larger sketch of two is folded to
+    the size of the other.
+    """
+    near = LEAST_PERCENT * np.maximum(sizes[a], sizes[b]) <= 100 * np.minimum(sizes[a], sizes[b])
+    lengths = np.fromiter(map(len, sketches), dtype=np.int64, count=len(sketches))
+    shorter = np.minimum(lengths[a], lengths[b])
+    for length in np.unique(shorter[near]).tolist():
+        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        place = np.zeros(len(sketches), dtype=np.int64)
+        place[rows] = np.arange(len(rows))
+        table = np.empty((len(rows), length), dtype=np.uint8)
+        for i, row in enumerate(rows.tolist()):
+            own = np.frombuffer(sketches[row], dtype=np.uint8)
+            if len(own) > length:
+                own = np.packbits(np.bitwise_xor.reduce(np.unpackbits(own).reshape(-1, 2), axis=1))
+            table[i] = own
+        table = table.view(np.uint64)
+        pairs = np.flatnonzero(near & (shorter == length))
+        for some in np.array_split(pairs, len(pairs) * length // 10_000_000 + 1):
+            turned = np.bitwise_count(table[place[a[some]]] ^ table[place[b[some]]]).sum(axis=1, dtype=np.int64)
+            near[some] = 7 * turned <= sizes[a[some]] + sizes[b[some]]
+    return near
 
 
 def segment_costs(docs: DataFrame) -> np.ndarray:
@@ -172,18 +196,57 @@ def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
 
 
 def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of classes that may be similar enough by their sizes and sketches."""
+    """The pairs ``a``, ``b`` of classes that may be similar enough."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            near = [7 * least_difference(x, y) <= n for x, y, n in zip(batch["one"], batch["other"], batch["sizes"])]
-            yield batch.loc[near, ["a", "b"]]
+            sizes, n = np.concatenate([batch["na"], batch["nb"]]), np.arange(len(batch))
+            yield batch.loc[similar_sketches([*batch["one"], *batch["other"]], sizes, n, n + len(n)), ["a", "b"]]
 
     sides = pairs.join(classes.selectExpr("class AS a", "size AS na", "sketch AS one"), "a")
     sides = sides.join(classes.selectExpr("class AS b", "size AS nb", "sketch AS other"), "b")
-    sides = sides.where(f"100 * least(na, nb) >= {LEAST_PERCENT} * greatest(na, nb)")
-    near = sides.selectExpr("a", "b", "one", "other", "na + nb AS sizes").mapInPandas(compare, "a long, b long")
-    return materialize(near, "plausible-pairs")
+    return materialize(sides.mapInPandas(compare, "a long, b long"), "plausible-pairs")
+
+
+def open_pairs(meetings: DataFrame, joined: DataFrame, classes: DataFrame, partitions: int) -> DataFrame:
+    """The pairs of classes that meet, are not yet connected, and may be similar enough.
+
+    Pairs are formed and compared inside tasks, so that only those that pass
+    become rows.  A large meeting is cut into parts, and each two parts are a
+    piece of work of their own.
+    """
+    placed = meetings.select("meeting", "class").join(joined.withColumnRenamed("node", "class"), "class", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "class"))
+    unfinished = placed.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+    unfinished = unfinished.where("low < high").selectExpr("meeting", f"CAST(ceil(n / {MEETING_PART}) AS INT) AS parts")
+    placed = placed.join(unfinished, "meeting").withColumn("part", F.expr("CAST(pmod(xxhash64(class), parts) AS INT)"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    placed = placed.withColumn("work", F.xxhash64("meeting", F.least("part", "other"), F.greatest("part", "other")))
+    placed = placed.withColumn("within", F.col("part") == F.col("other")).withColumn("task", F.pmod("work", F.lit(partitions)))
+    rows = placed.join(classes.select("class", "size", "sketch"), "class").select("task", "work", "within", "part", "class", "component", "size", "sketch")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["work", "class"], ignore_index=True)
+        work, part, within, name, component, sizes = (group[c].to_numpy() for c in ("work", "part", "within", "class", "component", "size"))
+        first = np.flatnonzero(np.concatenate([[True], work[1:] != work[:-1]]))
+        counts = np.diff(np.append(first, len(work)))
+        later = np.repeat(first + counts, counts) - np.arange(len(work)) - 1
+        sketches, found, begin, ends = list(group["sketch"]), [], 0, np.cumsum(later)
+        while begin < len(work):
+            end = max(begin + 1, int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + PAIRS_TOGETHER, "right")))
+            own = later[begin:end]
+            a = np.repeat(np.arange(begin, end), own)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(own) - own, own)
+            kept = (component[a] != component[b]) & (within[a] | (part[a] != part[b]))
+            a, b = a[kept], b[kept]
+            if len(a):
+                kept = similar_sketches(sketches, sizes, a, b)
+                found.append(np.unique(np.stack([name[a[kept]], name[b[kept]]], axis=1), axis=0))
+            begin = end
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return materialize(rows.groupBy("task").applyInPandas(compare, "a long, b long").distinct(), "open-pairs")
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -234,14 +297,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = verified(plausible(closest.select(F.col("lead").alias("a"), F.col("class").alias("b")), classes), classes, docs)
     joined = components(links)
 
-    # Meetings of classes that are not yet connected.
-    placed = meetings.select("meeting", "class").join(joined.withColumnRenamed("node", "class"), "class", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "class"))
-    open_ = placed.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialize(placed.join(open_.select("meeting"), "meeting"), "open-meetings")
-    other = placed.select("meeting", F.col("class").alias("other"), F.col("component").alias("other_component"))
-    rest = placed.join(other, "meeting").where("class < other AND component <> other_component")
-    rest = plausible(rest.select(F.col("class").alias("a"), F.col("other").alias("b")).distinct(), classes)
+    rest = open_pairs(meetings, joined, classes, partitions)
     if not rest.isEmpty():
         joined = components(links.union(verified(rest, classes, docs)))
 
