@@ -11,7 +11,7 @@ are indexed whole and with each shingle left out.  Whatever meets in the index
 is verified on the full sets.
 
 Sets that are equal are one class from the start.  A class is first compared
-with the one it shares most subsets with.  After that, only classes that share
+with the leading one of those that it shares subsets with.  After that, only classes that share
 a subset and are not yet connected are compared.
 """
 
@@ -76,8 +76,8 @@ def subset_keys(tokens: np.ndarray, costs: np.ndarray) -> np.ndarray:
 
 
 def sketch(tokens: np.ndarray) -> bytes:
-    """For each of as many ranges of hashes as the set has shingles, up to twice, whether it holds an odd number."""
-    bits = max(6, (len(tokens) - 1).bit_length())
+    """For each of four to eight times as many ranges of hashes as the set has shingles, whether it holds an odd number."""
+    bits = 2 + max(4, (len(tokens) - 1).bit_length())
     return np.packbits(np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits) & 1).tobytes()
 
 
@@ -140,7 +140,7 @@ def segment_costs(docs: DataFrame) -> np.ndarray:
 
 
 def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
-    """Classes that meet in the index: ``meeting``, ``lead`` (the smallest class there), ``class`` and ``weight``.
+    """Classes that meet in the index: ``meeting``, ``class`` and ``weight``.
 
     Meetings of the same classes are one, and ``weight`` says how many they were.
     """
@@ -183,16 +183,16 @@ def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
         counts = np.diff(np.append(first, len(key)))
         first, counts = first[counts > 1], counts[counts > 1]
         if not len(first):
-            return pd.DataFrame({"meeting": [], "lead": [], "class": [], "weight": []}, dtype="int64")
+            return pd.DataFrame({"meeting": [], "class": [], "weight": []}, dtype="int64")
         names = np.add.reduceat(np.append(mix64(owner), np.uint64(0)), np.stack([first, first + counts], axis=1).ravel())[::2]
         _, kept, weight = np.unique(names, return_index=True, return_counts=True)
         first, counts, names = first[kept], counts[kept], names[kept].view(np.int64)
         at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return pd.DataFrame({"meeting": np.repeat(names, counts), "lead": np.repeat(owner[first], counts), "class": owner[at], "weight": np.repeat(weight, counts)})
+        return pd.DataFrame({"meeting": np.repeat(names, counts), "class": owner[at], "weight": np.repeat(weight, counts)})
 
     packed = docs.select("text").mapInPandas(index, "part long, keys binary, owners binary")
-    meetings = packed.groupBy("part").applyInPandas(meet, "meeting long, lead long, class long, weight long")
-    return meetings.groupBy("meeting", "lead", "class").agg(F.sum("weight").alias("weight"))
+    meetings = packed.groupBy("part").applyInPandas(meet, "meeting long, class long, weight long")
+    return meetings.groupBy("meeting", "class").agg(F.sum("weight").alias("weight"))
 
 
 def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -292,7 +292,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = met.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     classes = materialize(classes, "classes")
 
-    closest = meetings.where("class <> lead").groupBy("class", "lead").agg(F.sum("weight").alias("weight"))
+    # The class that shares most subsets leads a meeting: of edited copies, that is one with few edits.
+    shared = meetings.groupBy("class").agg(F.sum("weight").alias("shared"))
+    leads = meetings.join(shared, "class").groupBy("meeting").agg(F.max_by("class", F.struct("shared", "class")).alias("lead"))
+    closest = meetings.join(leads, "meeting").where("class <> lead").groupBy("class", "lead").agg(F.sum("weight").alias("weight"))
     closest = closest.groupBy("class").agg(F.max_by("lead", F.struct("weight", "lead")).alias("lead"))
     links = verified(plausible(closest.select(F.col("lead").alias("a"), F.col("class").alias("b")), classes), classes, docs)
     joined = components(links)
