@@ -161,3 +161,10 @@ def estimate_tokens_from_lines(accepted: Column | str, suggested: Column | str)
     output = round_half_up_long(lines * F.lit(15.0))
     inp = round_half_up_long(lines * F.lit(15.0) * F.lit(1.2))
     return inp, output
+
+
+def complete_days(start: Column, end: Column) -> Column:
+    """The starts of the whole UTC days within [start, end), an empty array if there is none."""
+    first, last = ceil_to_grid(start, MICROS_PER_DAY), add_micros(floor_to_grid(end, MICROS_PER_DAY), -MICROS_PER_DAY)
+    days = F.sequence(first, last, F.expr("INTERVAL 1 DAY"))
+    return F.when(first <= last, days).otherwise(F.array().cast("array<timestamp>"))

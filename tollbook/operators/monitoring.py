@@ -53,15 +53,15 @@ def freshness_check(registry: DataFrame, facts: DataFrame, now: dt.datetime = DE
         .when(F.col("threshold_seconds").isNotNull() & (age > F.col("threshold_seconds")), F.lit("stale"))
         .otherwise(F.lit("ok"))
     )
-    threshold_text = F.coalesce(F.concat(F.col("threshold_seconds").cast("string"), F.lit("s")), F.lit("none"))
+    allowed = F.coalesce(F.format_string("%d seconds allowed", "threshold_seconds"), F.lit("no limit set"))
     message = (
         F.when(overridden, F.col("override_message"))
-        .when(F.col("last_ingest_at").isNull(), F.format_string("no rows for source_system='%s'", F.col("source_system")))
+        .when(F.col("last_ingest_at").isNull(), F.lit("this source has not delivered anything yet"))
         .when(
             F.col("threshold_seconds").isNotNull() & (age > F.col("threshold_seconds")),
-            F.concat(age.cast("string"), F.lit("s since last ingest exceeds threshold "), threshold_text),
+            F.format_string("overdue by %d seconds; %s", age - F.col("threshold_seconds"), allowed),
         )
-        .otherwise(F.concat(F.lit("last ingest "), age.cast("string"), F.lit("s ago (threshold "), threshold_text, F.lit(")")))
+        .otherwise(F.format_string("current; newest row stored %d seconds before this check, %s", age, allowed))
     )
     rows = scored.select(
         "source_system",
@@ -89,7 +89,7 @@ def heartbeat_row(registry: DataFrame, now: dt.datetime) -> DataFrame:
         F.lit(0).cast("bigint").alias("stale_seconds"),
         now_ts.alias("last_ingest_at"),
         now_ts.alias("last_check_at"),
-        F.lit("checker alive").alias("message"),
+        F.lit("freshness of all sources was evaluated").alias("message"),
     )
 
 

@@ -134,10 +134,10 @@ def _group_column(group: str) -> Column:
 
 
 def report_rows(facts: DataFrame, start=None, end=None, source: str | None = None, provider: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Rows a usage report covers: ``start <= window_start < end`` (default the
-    seven days before ``as_of``), optionally one source and one provider."""
-    if start is None and end is None:
-        start, end = as_of - dt.timedelta(days=7), as_of
+    """Rows a usage report covers: ``start <= window_start < end``, optionally one
+    source and one provider.  A missing start is seven days before ``as_of``, a
+    missing end ``as_of``."""
+    start, end = start or as_of - dt.timedelta(days=7), end or as_of
     rows = _range_filter(facts, start, end, end_inclusive=False)
     if source is not None:
         rows = rows.filter(F.col("source_system") == source)

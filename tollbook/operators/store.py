@@ -13,6 +13,9 @@ partition that is too large for one task.
 A merge is single-writer and not atomic across partitions; re-running a
 failed merge with the same batch repairs it, because the upsert is idempotent
 apart from ``updated_at``.
+
+A partition that loses its last row keeps one row without an ``id``.  It marks
+the partition as held by this store and is never returned.
 """
 
 from __future__ import annotations
@@ -48,7 +51,7 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """The stored facts in fact column order (partition columns dropped)."""
-        return self._read_partitions().select(*FACT_COLUMNS)
+        return self._rows().select(*FACT_COLUMNS)
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -60,6 +63,9 @@ class FactStore:
             return self.spark.createDataFrame([], STORE_SCHEMA)
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
+    def _rows(self) -> DataFrame:
+        return self._read_partitions().filter(F.col("id").isNotNull())
+
     def create(self, facts: DataFrame) -> FactStore:
         """Write ``facts`` as the whole table (used to seed a new store)."""
         (
@@ -88,7 +94,7 @@ class FactStore:
         touched = batch_p.select(*PARTITION_COLUMNS).distinct()
         layered = base is not None and self.exists()
         if base is None:
-            stored_all = self._read_partitions()
+            stored_all = self._rows()
         elif layered:
             # Partitions rewritten by earlier merges come from this store.
             stored_all = _with_partition_columns(self.overlay(base))
@@ -108,19 +114,14 @@ class FactStore:
             merged = spark.read.parquet(source)
         self._overwrite_partitions(merged)
         keys = batch.select("source_system", "model_id", "window_start", "window_end", "user_id").alias("k")
-        touched_rows = self._read_partitions().join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
+        touched_rows = self._rows().join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
         staged = touched_rows.select(*FACT_COLUMNS).alias("t")
         return staged.join(keys, null_safe_key_match(staged, keys), "left_semi")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows`` (dynamic partition overwrite)."""
-        spark = self.spark
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.select(*FACT_COLUMNS, "window_date").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(self.path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        writer = rows.select(*FACT_COLUMNS, "window_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*PARTITION_COLUMNS).parquet(self.path)
 
     def overlay(self, base: DataFrame) -> DataFrame:
         """The whole table after merges from ``base``: base rows of the partitions
@@ -128,7 +129,7 @@ class FactStore:
         mine = self._read_partitions()
         held = mine.select(*PARTITION_COLUMNS).distinct()
         rest = _with_partition_columns(base.select(*FACT_COLUMNS)).join(F.broadcast(held), PARTITION_COLUMNS, "left_anti")
-        return rest.select(*FACT_COLUMNS).unionByName(mine.select(*FACT_COLUMNS))
+        return rest.select(*FACT_COLUMNS).unionByName(self.read())
 
     def remove(self, ids: DataFrame, base: DataFrame | None = None) -> None:
         """Delete the rows whose ``id`` is in ``ids`` (with their source and
@@ -136,10 +137,15 @@ class FactStore:
         spark = self.spark
         doomed = _with_partition_columns(ids.select("id", "source_system", "window_start"))
         touched = doomed.select(*PARTITION_COLUMNS).distinct()
-        stored_all = self._read_partitions() if base is None else _with_partition_columns(base.select(*FACT_COLUMNS))
-        kept = stored_all.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").join(doomed.select("id"), "id", "left_anti")
         if base is None:
-            source = new_work_dir(spark, "delete-staging")
-            kept.select(*FACT_COLUMNS, "window_date").write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(source)
-            kept = spark.read.parquet(source)
-        self._overwrite_partitions(kept)
+            stored_all = self._rows()
+        else:
+            stored_all = _with_partition_columns(self.overlay(base) if self.exists() else base.select(*FACT_COLUMNS))
+        kept = stored_all.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").join(doomed.select("id"), "id", "left_anti")
+        kept = kept.select(*FACT_COLUMNS, "window_date")
+        emptied = touched.join(kept.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
+        marks = [F.col(f.name) if f.name in PARTITION_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name) for f in kept.schema]
+        # Reading and overwriting the same partitions: stage first.
+        source = new_work_dir(spark, "delete-staging")
+        kept.unionByName(emptied.select(*marks)).write.partitionBy(*PARTITION_COLUMNS).parquet(source)
+        self._overwrite_partitions(spark.read.schema(STORE_SCHEMA).parquet(source))

@@ -25,7 +25,7 @@ from tollbook.operators import monitoring
 from tollbook.operators.store import FactStore
 from tollbook.plans import ingest
 from tollbook.plans.merge import merge_into_facts
-from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF, DEFAULT_LAG, MEASUREMENT_BASES
+from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF, DEFAULT_LAG
 from tollbook.session import materialize, new_work_dir, use_utc
 from tollbook.sources import payloads as pl
 from tollbook.sources.tables import read_table
@@ -176,39 +176,24 @@ def ingest_outcomes(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAU
 # ---------------------------------------------------------------------------
 
 
-@dataclasses.dataclass(frozen=True)
-class Capabilities:
-    """What a source declares about itself."""
-
-    granularity: str = "day"
-    has_cache_data: bool = False
-    measurement_basis: str = "derived_estimate"
-    supports_backfill: bool = False
-
-
 @dataclasses.dataclass(frozen=True)
 class CustomSource:
-    """A user-defined source.
+    """A source that a team adds by two plain DataFrame transformations.
 
-    ``read_window(payloads, start, end)`` returns the raw records of a window
-    as a DataFrame; ``to_canonical(records, caps)`` maps them to canonical
-    columns (returning NULL ``source_system`` or filtering drops a record).
-    Both are plain DataFrame transformations, so they run distributed.
+    ``records(payloads, start, end)`` picks the raw records of a time range from
+    the landed payloads; ``facts(records)`` turns them into canonical rows.  An
+    ``_order`` column among these says which of two rows of one key is newer.
     """
 
     name: str
-    capabilities: Capabilities
-    read_window: Callable[[DataFrame, dt.datetime, dt.datetime], DataFrame]
-    to_canonical: Callable[[DataFrame, Capabilities], DataFrame]
+    records: Callable[[DataFrame, dt.datetime, dt.datetime], DataFrame]
+    facts: Callable[[DataFrame], DataFrame]
 
 
 def run_custom_source(spark: SparkSession, folder: str, source: CustomSource, start: dt.datetime, end: dt.datetime, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:
     """Read a window, map it, validate it and merge it; returns written canonical rows."""
     use_utc(spark)
-    if source.capabilities.measurement_basis not in MEASUREMENT_BASES:
-        raise ValueError(f"unknown measurement basis {source.capabilities.measurement_basis!r}")
-    raw = source.read_window(read_table(spark, folder, "landed_payloads"), start, end)
-    rows = source.to_canonical(raw, source.capabilities)
+    rows = source.facts(source.records(read_table(spark, folder, "landed_payloads"), start, end))
     if ORDER not in rows.columns:
         rows = rows.withColumn(ORDER, F.lit(0))
     return merge_into_facts(spark, folder, rows, run_time, store_dir, order=ORDER).select(*CANONICAL_COLUMNS)
@@ -224,7 +209,7 @@ def _report_file_lines(payloads: DataFrame, start: dt.datetime, end: dt.datetime
     return lines.withColumn("rec", F.from_json("line", pl.DAILY_RECORD_SCHEMA))
 
 
-def _report_file_mapping(records: DataFrame, caps: Capabilities) -> DataFrame:
+def _report_file_facts(records: DataFrame) -> DataFrame:
     r = F.col("rec")
     inp = F.coalesce(r["total_tokens_prompted"], r["total_prompt_tokens"])
     out = F.coalesce(r["total_tokens_generated"], r["total_completion_tokens"])
@@ -235,8 +220,8 @@ def _report_file_mapping(records: DataFrame, caps: Capabilities) -> DataFrame:
         F.coalesce(r["model_id"], r["model_version"], r["model"], r["model_name"], F.lit("unknown")).alias("model_id"),
         utc_day("window_start").alias("window_start"),
         add_micros(utc_day("window_start"), MICROS_PER_DAY).alias("window_end"),
-        F.lit(caps.granularity).alias("granularity"),
-        F.lit(caps.measurement_basis).alias("measurement_basis"),
+        F.lit("day").alias("granularity"),
+        F.lit("provider_aggregate").alias("measurement_basis"),
         F.floor(inp + F.lit(0.5)).cast("bigint").alias("input_tokens"),
         F.floor(out + F.lit(0.5)).cast("bigint").alias("output_tokens"),
         F.lit(None).cast("bigint").alias("cached_read_tokens"),
@@ -250,12 +235,7 @@ def _report_file_mapping(records: DataFrame, caps: Capabilities) -> DataFrame:
 
 # An example user-defined source: the NDJSON report files, read directly
 # with reported totals only (no line estimates), as one team might add.
-REPORT_FILES_SOURCE = CustomSource(
-    name="report_files",
-    capabilities=Capabilities(granularity="day", has_cache_data=False, measurement_basis="provider_aggregate", supports_backfill=True),
-    read_window=_report_file_lines,
-    to_canonical=_report_file_mapping,
-)
+REPORT_FILES_SOURCE = CustomSource("report_files", _report_file_lines, _report_file_facts)
 
 
 def custom_source(spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:

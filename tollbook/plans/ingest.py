@@ -50,8 +50,11 @@ def gateway_increase_rows(payloads: DataFrame, prices: DataFrame) -> DataFrame:
         F.max_by(F.when(F.col("query") == "input", F.col("value")), F.when(F.col("query") == "input", F.col("pos"))).alias("inp"),
         F.max_by(F.when(F.col("query") == "output", F.col("value")), F.when(F.col("query") == "output", F.col("pos"))).alias("out"),
         F.max_by(F.when(F.col("query") == "cached", F.col("value")), F.when(F.col("query") == "cached", F.col("pos"))).alias("cached"),
-        F.max("seq").alias(ORDER),
+        F.max("seq").alias("_seq"),
+        F.max("pos").alias("_pos"),
     )
+    # Models that share a model_id share a key: the newer answer wins, then the later place in it, then the name.
+    per_model = per_model.withColumn(ORDER, F.struct("_seq", "_pos", "model"))
     has_io = F.col("inp").isNotNull() | F.col("out").isNotNull()
     inp = round_half_up_long(F.coalesce(F.col("inp"), F.lit(0.0)))
     out = round_half_up_long(F.coalesce(F.col("out"), F.lit(0.0)))
@@ -95,12 +98,20 @@ def ingest_gateway_increases(spark: SparkSession, folder: str, run_time: dt.date
 # ---------------------------------------------------------------------------
 
 
+def _with_reported_cost(records: DataFrame, costs: DataFrame) -> DataFrame:
+    """Left join of the reported cost of the same identity (NULLs equal), window and model."""
+    keys = ["identity", "window_start", "window_end", "model"]
+    costs = costs.select(*[F.col(k).alias(f"_cost_{k}") for k in keys], "reported_cost")
+    same = [F.col(k).eqNullSafe(F.col(f"_cost_{k}")) for k in keys]
+    return records.join(costs, same, "left").drop(*[f"_cost_{k}" for k in keys])
+
+
 def openai_usage_rows(payloads: DataFrame) -> DataFrame:
     """First-provider daily facts with reported cost; a record without a model finds no cost."""
     answers = pl.latest_reports(payloads, "openai_api", ["usage_buckets", "cost_buckets"])
     recs = pl.usage_bucket_records(answers)
     costs = pl.reported_costs(answers)
-    joined = recs.join(costs, ["identity", "window_start", "window_end", "model"], "left")
+    joined = _with_reported_cost(recs, costs)
     order = F.struct(F.col("seq"), F.col("bpos"), F.col("rpos"))
     rows = joined.filter((F.col("input_tokens") != 0) | (F.col("output_tokens") != 0)).select(
         F.lit("openai_api").alias("source_system"),
@@ -127,7 +138,7 @@ def anthropic_usage_rows(payloads: DataFrame) -> DataFrame:
     answers = pl.latest_reports(payloads, "anthropic_api", ["cache_usage_buckets", "cost_buckets"])
     recs = pl.cache_usage_bucket_records(answers)
     costs = pl.reported_costs(answers)
-    joined = recs.join(costs, ["identity", "window_start", "window_end", "model"], "left")
+    joined = _with_reported_cost(recs, costs)
     order = F.struct(F.col("seq"), F.col("bpos"), F.col("rpos"))
     return joined.filter((F.col("input_tokens") != 0) | (F.col("output_tokens") != 0)).select(
         F.lit("anthropic_api").alias("source_system"),

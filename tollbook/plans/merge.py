@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.columns import MICROS_PER_MINUTE
 from tollbook.operators import merge as ops
 from tollbook.operators.store import FactStore
-from tollbook.schema import DEFAULT_AS_OF, FACT_COLUMNS
+from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF, FACT_COLUMNS
 from tollbook.session import materialize, new_work_dir, use_utc
 from tollbook.sources.tables import read_table
 
@@ -30,12 +30,14 @@ def merge_into_facts(spark: SparkSession, folder: str, records: DataFrame, run_t
     """Validate, collapse and upsert canonical ``records`` against the folder's
     ``usage_facts``; the rewritten partitions go to the store.  Returns the
     rows written for the batch keys.  ``order`` names the column(s) whose
-    highest value wins among records of one key."""
-    valid, _rejected = ops.split_conformed(records)
+    highest value wins among records of one key.  Records that break a rule are
+    added, with their reasons, to a folder named like the store plus '-rejected'."""
+    valid, rejected = ops.split_conformed(records)
     if order is None:
         valid, order = valid.withColumn("_order", F.lit(0)), "_order"
     latest = ops.cast_canonical(ops.last_write_wins(valid, order))
     store = open_store(spark, store_dir)
+    rejected.select(*CANONICAL_COLUMNS, "reasons").write.mode("append").parquet(f"{store.path}-rejected")
     return store.merge(latest, run_time, base=read_table(spark, folder, "usage_facts")).select(*FACT_COLUMNS)
 
 
@@ -183,6 +185,4 @@ WHERE source_system = 'opencode'
 def merged_canonical(spark: SparkSession, folder: str, records: DataFrame, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None, order="seq") -> DataFrame:
     """Merge ``records`` like :func:`merge_into_facts` and return the written
     rows as canonical records."""
-    from tollbook.schema import CANONICAL_COLUMNS
-
     return merge_into_facts(spark, folder, records, run_time, store_dir, order).select(*CANONICAL_COLUMNS)

@@ -8,7 +8,10 @@ are kept (``pos``) because "the later record wins" rules depend on them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,9 +22,31 @@ from tollbook.schema import CACHED_METRIC, INPUT_METRIC, OUTPUT_METRIC
 # ---------------------------------------------------------------------------
 
 
+def _not_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def parses(text: str | None) -> bool:
+    """True when ``text`` is one JSON document of any size, repeated names allowed, and nothing else."""
+    try:
+        json.loads(text, parse_int=str, parse_float=str, parse_constant=_not_json)
+    except (TypeError, ValueError, RecursionError):
+        return False
+    return True
+
+
 def is_json(body: Column) -> Column:
-    """True when ``body`` is one valid JSON document."""
-    return F.try_parse_json(body).isNotNull()
+    """True when ``body`` is one valid JSON document.
+
+    Spark's own parsers accept text after the document or refuse repeated
+    names and large bodies, so this check runs in Arrow batches.
+    """
+
+    @F.pandas_udf("boolean")
+    def check(texts: pd.Series) -> pd.Series:
+        return texts.map(parses).astype(bool)
+
+    return check(body)
 
 
 def first_char(body: Column) -> Column:
@@ -369,44 +394,37 @@ MANUAL_FIELDS = [
     "notes", "user_id", "granularity", "window_start", "window_end", "measurement_basis",
 ]
 
-# Split a CSV line on the commas that lie outside double quotes.
-_CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One cell up to its comma: plain text and quoted parts, of which the last may lack its end.
+_CSV_CELL = '((?:[^",]++|"(?:[^"]++|"")*+(?:"|$))*+)(?:,|$)'
+
 
+def _csv_cells(line: Column) -> Column:
+    """The trimmed cells of a line without their quotes, doubled quotes as one; '' -> NULL."""
 
-def _csv_cell(cell: Column) -> Column:
-    """Trim a raw cell, strip enclosing quotes and undouble inner quotes; '' -> NULL."""
-    t = F.trim(cell)
-    unquoted = F.when(
-        t.startswith('"') & t.endswith('"') & (F.length(t) >= 2),
-        F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"'),
-    ).otherwise(t)
-    return F.nullif(F.trim(unquoted), F.lit(""))
+    def clean(cell: Column) -> Column:
+        opened = F.regexp_replace(F.trim(cell), '^"', "")
+        return F.nullif(F.trim(F.regexp_replace(opened, '"("?)', "$1")), F.lit(""))
+
+    return F.transform(F.regexp_extract_all(line, F.lit(_CSV_CELL), F.lit(1)), clean)
 
 
 def manual_csv_records(payloads: DataFrame) -> DataFrame:
-    """One row per CSV record: header names map to trimmed cells, short rows
-    padded with NULL; blank lines skipped; ``record_no`` counts from 1."""
+    """One row per CSV record with its known fields by name; blank lines, also
+    before the header, are skipped, missing cells are NULL, and of a repeated
+    name the last column counts.  ``record_no`` counts from 1."""
     files = payloads.filter(F.col("kind") == "manual_csv")
-    lines = files.select(
+    lines = F.filter(F.split(F.regexp_replace("body", "\r\n?", "\n"), "\n"), lambda line: F.trim(line) != "")
+    records = files.select("payload_id", "identity", "seq", lines.alias("lines")).filter(F.size("lines") > 1)
+    records = records.select(
         "payload_id", "identity", "seq",
-        F.posexplode(F.split(F.regexp_replace("body", "\r\n?", "\n"), "\n")).alias("line_no", "line"),
-    )
-    header = lines.filter(F.col("line_no") == 0).select(
-        "payload_id",
-        F.transform(F.split("line", _CSV_SPLIT), lambda c: F.lower(F.coalesce(_csv_cell(c), F.lit("")))).alias("names"),
-    )
-    body = lines.filter((F.col("line_no") > 0) & (F.trim("line") != ""))
-    w = Window.partitionBy("payload_id").orderBy("line_no")
-    body = body.withColumn("record_no", F.row_number().over(w))
-    cells = body.join(header, "payload_id").select(
-        "payload_id", "identity", "seq", "record_no", "names",
-        F.transform(F.split("line", _CSV_SPLIT), _csv_cell).alias("cells"),
-    )
-    fields = F.map_from_arrays(
-        F.col("names"),
-        F.transform(F.col("names"), lambda _n, i: F.when(i < F.size("cells"), F.col("cells")[i])),
-    )
-    return cells.select("payload_id", "identity", "seq", "record_no", fields.alias("f"))
+        F.reverse(F.transform(_csv_cells(F.col("lines")[0]), lambda c: F.lower(F.coalesce(c, F.lit(""))))).alias("names"),
+        F.posexplode(F.slice("lines", F.lit(2), F.size("lines") - 1)).alias("pos", "line"),
+    ).withColumn("cells", _csv_cells(F.col("line")))
+    fields = []
+    for name in MANUAL_FIELDS:
+        place = F.array_position("names", name)
+        fields += [F.lit(name), F.when(place > 0, F.get("cells", (F.size("names") - place).cast("int")))]
+    return records.select("payload_id", "identity", "seq", (F.col("pos") + 1).alias("record_no"), F.create_map(*fields).alias("f"))
 
 
 def manual_json_files(payloads: DataFrame) -> DataFrame:
@@ -416,12 +434,16 @@ def manual_json_files(payloads: DataFrame) -> DataFrame:
 
 
 def manual_json_records(payloads: DataFrame) -> DataFrame:
-    """One row per record of accepted JSON uploads, values as trimmed text."""
+    """One row per element of accepted JSON uploads, values as trimmed text; an
+    element that is not an object has no values."""
     files = manual_json_files(payloads).filter("is_array")
     recs = files.select(
         "payload_id", "identity", "seq",
-        F.posexplode(F.from_json("body", T.ArrayType(T.MapType(T.StringType(), T.StringType())))).alias("pos", "m"),
+        F.posexplode(F.from_json("body", T.ArrayType(T.StringType()))).alias("pos", "element"),
     )
+    known = T.StructType([T.StructField(name, T.StringType()) for name in MANUAL_FIELDS])
+    element = F.from_json("element", known)
+    recs = recs.withColumn("m", F.create_map(*[x for name in MANUAL_FIELDS for x in (F.lit(name), element[name])]))
     trimmed = F.transform_values("m", lambda _k, v: F.nullif(F.trim(v), F.lit("")))
     return recs.select("payload_id", "identity", "seq", (F.col("pos") + 1).cast("int").alias("record_no"), trimmed.alias("f"))
 
