@@ -90,7 +90,7 @@ class Blocks(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in UNSEEN:
             self.end_block()
         if tag in VOID:
             self.parts.append(" " if tag == "br" else "")
@@ -116,7 +116,7 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in UNSEEN:
             self.end_block()
         self.leave(tag)
 

@@ -103,9 +103,13 @@ def similar_sketches(sketches: list[bytes], sizes: np.ndarray, a: np.ndarray, b:
             table[i] = own
         table = table.view(np.uint64)
         pairs = np.flatnonzero(near & (shorter == length))
-        for some in np.array_split(pairs, len(pairs) * length // 10_000_000 + 1):
-            turned = np.bitwise_count(table[place[a[some]]] ^ table[place[b[some]]]).sum(axis=1, dtype=np.int64)
-            near[some] = 7 * turned <= sizes[a[some]] + sizes[b[some]]
+        # Sketches folded to a quarter tell most pairs apart at a quarter of the work.
+        folded = [np.bitwise_xor.reduce(table.reshape(len(table), 4, -1), axis=1)] if length >= 32 else []
+        for made in [*folded, table]:
+            for some in np.array_split(pairs, len(pairs) * made.shape[1] // 1_000_000 + 1):
+                turned = np.bitwise_count(made[place[a[some]]] ^ made[place[b[some]]]).sum(axis=1, dtype=np.int32)
+                near[some] = 7 * turned <= sizes[a[some]] + sizes[b[some]]
+            pairs = pairs[near[pairs]]
     return near
 
 
