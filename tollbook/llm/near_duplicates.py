@@ -92,7 +92,8 @@ def similar_sketches(sketches: list[bytes], sizes: np.ndarray, a: np.ndarray, b:
     lengths = np.fromiter(map(len, sketches), dtype=np.int64, count=len(sketches))
     shorter = np.minimum(lengths[a], lengths[b])
     for length in np.unique(shorter[near]).tolist():
-        rows = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        pairs = np.flatnonzero(near & (shorter == length))
+        rows = np.unique(np.concatenate([a[pairs], b[pairs]]))
         place = np.zeros(len(sketches), dtype=np.int64)
         place[rows] = np.arange(len(rows))
         table = np.empty((len(rows), length), dtype=np.uint8)
@@ -102,7 +103,6 @@ def similar_sketches(sketches: list[bytes], sizes: np.ndarray, a: np.ndarray, b:
                 own = np.packbits(np.bitwise_xor.reduce(np.unpackbits(own).reshape(-1, 2), axis=1))
             table[i] = own
         table = table.view(np.uint64)
-        pairs = np.flatnonzero(near & (shorter == length))
         # Sketches folded to a quarter tell most pairs apart at a quarter of the work.
         folded = [np.bitwise_xor.reduce(table.reshape(len(table), 4, -1), axis=1)] if length >= 32 else []
         for made in [*folded, table]:
