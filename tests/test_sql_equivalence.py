@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tollbook.plans import audits, merge, monitoring, reports
+from tollbook.plans import audits, collection, costs, merge, monitoring, reports
 
 CASES = [
     (reports.cost_by_provider, reports.COST_BY_PROVIDER_SQL),
@@ -18,6 +18,11 @@ CASES = [
     (reports.usage_report_by_source, reports.USAGE_REPORT_BY_SOURCE_SQL),
     (reports.usage_report_by_model, reports.USAGE_REPORT_BY_MODEL_SQL),
     (reports.usage_report_by_day, reports.USAGE_REPORT_BY_DAY_SQL),
+    (reports.usage_report_by_user, reports.USAGE_REPORT_BY_USER_SQL),
+    (costs.cache_savings, costs.CACHE_SAVINGS_SQL),
+    (costs.cost_spikes, costs.COST_SPIKES_SQL),
+    (collection.collection_plan, collection.COLLECTION_PLAN_SQL),
+    (collection.scrape_health, collection.SCRAPE_HEALTH_SQL),
     (reports.usage_summary, reports.USAGE_SUMMARY_SQL),
     (reports.cost_reconciliation, reports.COST_RECONCILIATION_SQL),
     (audits.audit_coverage, audits.AUDIT_COVERAGE_SQL),

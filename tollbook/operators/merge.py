@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF, FACT_COLUMNS, GRANULARITIES, KEY, MEASUREMENT_BASES
+from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF, FACT_COLUMNS, GRANULARITIES, KEY, MEASUREMENT_BASES, VALUE_COLUMNS
 
 # Largest magnitude a NUMERIC(12,6) cost can hold.
 MAX_COST = "999999.999999"
@@ -76,6 +76,26 @@ def last_write_wins(records: DataFrame, order: str | list[str] = "seq", key=KEY)
     return records.groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(winner.alias("_row")).select("_row.*")
 
 
+def repeated_key_rows(facts: DataFrame) -> DataFrame:
+    """All stored rows of keys that are stored more than once."""
+    counted = facts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
+    f, c = facts.alias("f"), counted.alias("c")
+    return f.join(c, null_safe_key_match(f, c), "left_semi")
+
+
+def collapse_repeated_keys(repeated: DataFrame) -> DataFrame:
+    """One row per key with the values of its latest write, the smallest ``id``,
+    the earliest ``created_at`` and ``rows_removed``."""
+    values = F.max_by(F.struct(*VALUE_COLUMNS), F.struct("updated_at", "created_at", "id"))
+    return repeated.groupBy(*KEY).agg(
+        values.alias("_values"),
+        F.min("id").alias("id"),
+        F.min("created_at").alias("created_at"),
+        F.max("updated_at").alias("updated_at"),
+        (F.count(F.lit(1)) - 1).alias("rows_removed"),
+    ).select("*", "_values.*").select(*FACT_COLUMNS, "rows_removed")
+
+
 def cast_canonical(df: DataFrame) -> DataFrame:
     """Cast to the canonical record types, in canonical column order."""
     from tollbook.schema import CANONICAL_TYPES

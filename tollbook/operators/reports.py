@@ -124,13 +124,13 @@ def tokens_by_source(facts: DataFrame, start=None) -> DataFrame:
 
 # Report API -----------------------------------------------------------------
 
-REPORT_GROUPS = ("provider", "source", "model", "day")
+REPORT_GROUPS = ("provider", "source", "model", "day", "user")
 
 
 def _group_column(group: str) -> Column:
     if group == "day":
         return floor_to_grid("window_start", MICROS_PER_DAY)
-    return F.col({"provider": "provider", "source": "source_system", "model": "model_id"}[group])
+    return F.col({"provider": "provider", "source": "source_system", "model": "model_id", "user": "user_id"}[group])
 
 
 def report_rows(facts: DataFrame, start=None, end=None, source: str | None = None, provider: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -149,7 +149,7 @@ def report_rows(facts: DataFrame, start=None, end=None, source: str | None = Non
 def usage_report(facts: DataFrame, group: str = "provider", start=None, end=None, source: str | None = None, provider: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Token, cache and cost totals per group, most expensive first.
 
-    ``group`` is one of provider, source, model or day; anything else is an error.
+    ``group`` is one of provider, source, model, day or user; anything else is an error.
     """
     if group not in REPORT_GROUPS:
         raise ValueError(f"group must be one of {sorted(REPORT_GROUPS)}, not {group!r}")

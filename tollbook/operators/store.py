@@ -131,9 +131,10 @@ class FactStore:
         rest = _with_partition_columns(base.select(*FACT_COLUMNS)).join(F.broadcast(held), PARTITION_COLUMNS, "left_anti")
         return rest.select(*FACT_COLUMNS).unionByName(self.read())
 
-    def remove(self, ids: DataFrame, base: DataFrame | None = None) -> None:
+    def remove(self, ids: DataFrame, base: DataFrame | None = None, instead: DataFrame | None = None) -> None:
         """Delete the rows whose ``id`` is in ``ids`` (with their source and
-        window start), rewriting only the partitions that held them."""
+        window start), rewriting only the partitions that held them.  The rows
+        of ``instead``, which belong to the same partitions, take their place."""
         spark = self.spark
         doomed = _with_partition_columns(ids.select("id", "source_system", "window_start"))
         touched = doomed.select(*PARTITION_COLUMNS).distinct()
@@ -143,6 +144,8 @@ class FactStore:
             stored_all = _with_partition_columns(self.overlay(base) if self.exists() else base.select(*FACT_COLUMNS))
         kept = stored_all.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").join(doomed.select("id"), "id", "left_anti")
         kept = kept.select(*FACT_COLUMNS, "window_date")
+        if instead is not None:
+            kept = kept.unionByName(_with_partition_columns(instead.select(*FACT_COLUMNS)))
         emptied = touched.join(kept.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
         marks = [F.col(f.name) if f.name in PARTITION_COLUMNS else F.lit(None).cast(f.dataType).alias(f.name) for f in kept.schema]
         # Reading and overwriting the same partitions: stage first.

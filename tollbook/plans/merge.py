@@ -182,6 +182,23 @@ WHERE source_system = 'opencode'
 """
 
 
+def repair_duplicate_keys(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Store one row for each key that the fact table repeats, and return these rows.
+
+    The replaced rows are kept as they were in a folder named like the store
+    plus '-replaced'.
+    """
+    use_utc(spark)
+    facts = read_table(spark, folder, "usage_facts")
+    store = open_store(spark, store_dir)
+    replaced_dir = f"{store.path}-replaced"
+    ops.repeated_key_rows(facts).write.parquet(replaced_dir)
+    replaced = spark.read.schema(facts.schema).parquet(replaced_dir)
+    repaired = materialize(ops.collapse_repeated_keys(replaced), "repaired-keys")
+    store.remove(replaced, base=facts, instead=repaired)
+    return repaired
+
+
 def merged_canonical(spark: SparkSession, folder: str, records: DataFrame, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None, order="seq") -> DataFrame:
     """Merge ``records`` like :func:`merge_into_facts` and return the written
     rows as canonical records."""

@@ -146,6 +146,11 @@ def usage_report_by_day(spark: SparkSession, folder: str, start=None, end=None,
     return ops.usage_report(_facts(spark, folder), "day", start, end, source, provider, as_of)
 
 
+def usage_report_by_user(spark: SparkSession, folder: str, start=None, end=None, source=None, provider=None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Usage report grouped by user; rows without a user form one group."""
+    return ops.usage_report(_facts(spark, folder), "user", start, end, source, provider, as_of)
+
+
 def usage_summary(spark: SparkSession, folder: str, start=None, end=None, source=None, provider=None, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Grand totals over the usage report's rows."""
     return ops.usage_summary(_facts(spark, folder), start, end, source, provider, as_of)
@@ -171,6 +176,7 @@ ORDER BY cost_usd DESC NULLS FIRST, group_key
 USAGE_REPORT_BY_PROVIDER_SQL = _usage_report_sql("provider")
 USAGE_REPORT_BY_SOURCE_SQL = _usage_report_sql("source_system")
 USAGE_REPORT_BY_MODEL_SQL = _usage_report_sql("model_id")
+USAGE_REPORT_BY_USER_SQL = _usage_report_sql("user_id")
 USAGE_REPORT_BY_DAY_SQL = _usage_report_sql("make_timestamp(epoch_us(window_start) - (epoch_us(window_start) % 86400000000))")
 
 USAGE_SUMMARY_SQL = """
