@@ -2,13 +2,13 @@
 
 Layout: ``<path>/source_system=<s>/window_date=<yyyy-mm-dd>/part-*.parquet``.
 Both partition columns derive from the natural key, so an upsert never moves
-a row between partitions.  A merge reads only the partitions the batch
-touches, writes the merged partitions to a staging folder (which cuts the
-lineage back to the store it is about to replace), then overwrites exactly
-those partitions with dynamic partition overwrite.  Partitions the batch does
-not touch are never read or rewritten.  Writes are rebalanced by partition
-so each partition lands in few files, while adaptive execution splits a
-partition that is too large for one task.
+a row between partitions.  A merge reads the partitions the batch touches (and
+of all others only ``id``, to number new rows), writes the merged partitions
+to a staging folder (which cuts the lineage back to the store it is about to
+replace), then overwrites exactly those partitions with dynamic partition
+overwrite.  Partitions the batch does not touch are never rewritten.  Writes
+are rebalanced by partition so each partition lands in few files, while
+adaptive execution splits a partition that is too large for one task.
 
 A merge is single-writer and not atomic across partitions; re-running a
 failed merge with the same batch repairs it, because the upsert is idempotent
@@ -42,6 +42,25 @@ def _with_partition_columns(df: DataFrame) -> DataFrame:
     return df.withColumn("window_date", F.to_date(floor_to_grid("window_start", MICROS_PER_DAY)))
 
 
+def _near(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ``rows`` of the batch's sources within its range of days.
+
+    The bounds are literals, so they reach the scan: they prune the folders of
+    a partitioned table and the row groups of any other.
+    """
+    micros = F.unix_micros("window_start")
+    low, high, sources = batch.agg(F.min(micros), F.max(micros), F.collect_set("source_system")).first()
+    if low is None:
+        return rows.limit(0)
+    first, last = low // MICROS_PER_DAY, high // MICROS_PER_DAY
+    return rows.filter(
+        F.col("source_system").isin(sources)
+        & F.col("window_date").between(F.date_from_unix_date(F.lit(first).cast("int")), F.date_from_unix_date(F.lit(last).cast("int")))
+        & (F.col("window_start") >= F.timestamp_micros(F.lit(first * MICROS_PER_DAY)))
+        & (F.col("window_start") < F.timestamp_micros(F.lit((last + 1) * MICROS_PER_DAY)))
+    )
+
+
 class FactStore:
     """A fact table stored at ``path``."""
 
@@ -103,7 +122,7 @@ class FactStore:
         max_id = stored_all.agg(F.max("id")).first()[0] or 0
         # The touched set has one row per (source, day), bounded by the
         # calendar rather than by data volume, so it is broadcast to prune.
-        stored = stored_all.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS)
+        stored = _near(stored_all, batch).join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").select(*FACT_COLUMNS)
         written = merge_batch(stored, batch, run_time, max_stored_id=max_id)
         kept = untouched_rows(stored, batch)
         merged = _with_partition_columns(kept.unionByName(written)).hint("rebalance", *PARTITION_COLUMNS)
@@ -114,7 +133,7 @@ class FactStore:
             merged = spark.read.parquet(source)
         self._overwrite_partitions(merged)
         keys = batch.select("source_system", "model_id", "window_start", "window_end", "user_id").alias("k")
-        touched_rows = self._rows().join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
+        touched_rows = _near(self._rows(), batch).join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
         staged = touched_rows.select(*FACT_COLUMNS).alias("t")
         return staged.join(keys, null_safe_key_match(staged, keys), "left_semi")
 

@@ -65,9 +65,17 @@ def cycle_inputs(payloads: DataFrame, as_of: dt.datetime, lag: dt.timedelta = DE
     }
 
 
-def cycle_rows(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG) -> dict[str, DataFrame]:
+def cycle_payloads(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG) -> DataFrame:
+    """The landed payloads that a cycle can use, read once from the whole table and stored for its sources."""
+    start, end = cycle_window(as_of, lag)
+    day = start.replace(hour=0)
+    inside = (F.col("window_start") >= F.lit(day)) & (F.col("window_end") <= F.lit(max(end, day + dt.timedelta(days=1))))
+    anytime = F.col("kind").isin("daily_report_ndjson", "manual_csv", "manual_json")
+    return materialize(read_table(spark, folder, "landed_payloads").filter(inside | anytime), "cycle-payloads")
+
+
+def cycle_rows(spark: SparkSession, folder: str, payloads: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG) -> dict[str, DataFrame]:
     """Canonical records each source sends to the merge in this cycle."""
-    payloads = read_table(spark, folder, "landed_payloads")
     prices = read_table(spark, folder, "price_list")
     inputs = cycle_inputs(payloads, as_of, lag)
     start, end = cycle_window(as_of, lag)
@@ -116,6 +124,17 @@ def _union_rows(rows: dict[str, DataFrame], failed: set[str]) -> DataFrame:
     return out
 
 
+def _outcomes(sent: DataFrame, failures: set[str]) -> DataFrame:
+    """Per source: rows sent to the merge, whether it failed, and the cycle's exit status."""
+    tried = sent.sparkSession.createDataFrame([(s, s in failures) for s in SOURCES], "source_system string, failed boolean")
+    return tried.join(sent, "source_system", "left").select(
+        "source_system",
+        F.when(F.col("failed"), F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows_written"),
+        "failed",
+        F.lit(2 if failures else 0).cast("int").alias("exit_status"),
+    )
+
+
 def run_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG, store_dir: str | None = None) -> tuple[FactStore, DataFrame, DataFrame]:
     """Run one cycle: returns (store, outcomes, status rows).
 
@@ -123,23 +142,16 @@ def run_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_
     before the merge, so a failed source writes nothing.
     """
     use_utc(spark)
-    payloads = read_table(spark, folder, "landed_payloads")
+    payloads = cycle_payloads(spark, folder, as_of, lag)
     failures = {r["source_system"] for r in source_failures(payloads, as_of, lag).collect() if r["failed"]}
-    rows = cycle_rows(spark, folder, as_of, lag)
+    rows = cycle_rows(spark, folder, payloads, as_of, lag)
     # Materialise the cycle's records once: the merge and the counts both read them.
     batch = materialize(_union_rows(rows, set()), "cycle-batch")
     sent = batch.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
     store = FactStore(spark, store_dir or new_work_dir(spark, "usage_facts"))
     base = read_table(spark, folder, "usage_facts")
-    failed_col = F.col("source_system").isin(list(failures)) if failures else F.lit(False)
-    store.merge(batch.filter(~failed_col), as_of, base=base)
-    tried = spark.createDataFrame([(s,) for s in SOURCES], "source_system string")
-    outcomes = tried.join(sent, "source_system", "left").select(
-        "source_system",
-        F.when(failed_col, F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows_written"),
-        failed_col.alias("failed"),
-        F.lit(2 if failures else 0).cast("int").alias("exit_status"),
-    )
+    store.merge(batch.filter(~F.col("source_system").isin(list(failures))), as_of, base=base)
+    outcomes = _outcomes(sent, failures)
     table = store.overlay(base)
     status = monitoring.freshness_check(read_table(spark, folder, "source_registry"), table, as_of)
     status_dir = new_work_dir(spark, "watchdog_status")
@@ -157,18 +169,11 @@ def collection_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
 def ingest_outcomes(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG) -> DataFrame:
     """Per source of one cycle: rows sent to the merge, failure flag and the exit status."""
     use_utc(spark)
-    payloads = read_table(spark, folder, "landed_payloads")
+    payloads = cycle_payloads(spark, folder, as_of, lag)
     failures = {r["source_system"] for r in source_failures(payloads, as_of, lag).collect() if r["failed"]}
-    rows = cycle_rows(spark, folder, as_of, lag)
+    rows = cycle_rows(spark, folder, payloads, as_of, lag)
     sent = _union_rows(rows, set()).groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
-    tried = spark.createDataFrame([(s,) for s in SOURCES], "source_system string")
-    failed_col = F.col("source_system").isin(list(failures)) if failures else F.lit(False)
-    return tried.join(sent, "source_system", "left").select(
-        "source_system",
-        F.when(failed_col, F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows_written"),
-        failed_col.alias("failed"),
-        F.lit(2 if failures else 0).cast("int").alias("exit_status"),
-    )
+    return _outcomes(sent, failures)
 
 
 # ---------------------------------------------------------------------------
