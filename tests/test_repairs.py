@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.columns import complete_days
 from tollbook.operators import reports
 from tollbook.operators.store import FactStore
-from tollbook.plans import ingest
+from tollbook.plans import audits, ingest
 from tollbook.schema import FACT_SCHEMA
 from tollbook.session import new_work_dir
 from tollbook.sources import payloads as pl
@@ -94,6 +94,24 @@ def test_each_report_bound_has_its_own_default(spark):
     assert of(end=day(10)) == [8, 9]
 
 
+def test_unusable_gateway_answers_are_counted(spark):
+    # Made-up answers: one usable, the others each broken in one way.
+    answers = [(200, '{"status":"success"}'), (200, '{"status":"error"}'), (200, "{"), (200, None), (500, ""), (404, ""), (None, "{}")]
+    landed = spark.createDataFrame(
+        [(i, "litellm", "metric_vector", None, day(1), day(2), status, "u", body, day(9), i) for i, (status, body) in enumerate(answers)], PAYLOADS
+    )
+    counts = {r["reason"]: r["payloads"] for r in ingest.skipped_answers(landed).collect()}
+    assert counts == {"status_error": 1, "unparsable": 2, "http_error": 1, "not_found": 1, "no_status": 1}
+
+
+@pytest.mark.parametrize("repeats, status", [(1, 0), (2, 1)])
+def test_verification_stores_its_report_and_fails_on_repeated_keys(spark, repeats, status):
+    folder = new_work_dir(spark, "verified")
+    spark.createDataFrame([fact(i, "a", day(1)) for i in range(repeats)], FACT_SCHEMA).write.parquet(f"{folder}/usage_facts.parquet")
+    assert audits.exit_status(audits.verification_run(spark, folder, report_dir=f"{folder}/report")) == status
+    assert spark.read.parquet(f"{folder}/report/coverage").first()["row_count"] == repeats
+
+
 @pytest.mark.parametrize("from_base", [True, False])
 def test_removal_that_empties_a_partition(spark, from_base):
     facts = spark.createDataFrame([fact(1, "a", day(1)), fact(2, "a", day(2)), fact(3, "b", day(1))], FACT_SCHEMA)

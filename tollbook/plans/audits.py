@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.operators import audits as ops
 from tollbook.schema import DEFAULT_AS_OF
-from tollbook.session import use_utc
+from tollbook.session import new_work_dir, use_utc
 from tollbook.sources.tables import read_table
 
 
@@ -152,13 +152,23 @@ SELECT * FROM f WHERE "overlaps" OR off_grid
 """
 
 
-def verification_run(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def verification_run(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_AS_OF, report_dir: str | None = None) -> DataFrame:
     """The data-quality gate: cache violations, duplicate keys and overall.
 
-    The informing audits (coverage, recency, basis mix, last 24 h) are
-    available from :func:`verification_report`; they never fail the gate.
+    The informing audits (coverage, recency, basis mix, last 24 h) run first and
+    are stored below ``report_dir``, one table each; they never fail the gate.
     """
-    return ops.verification_gate(_facts(spark, folder))
+    report = verification_report(spark, folder, now)
+    gate = report.pop("gate")
+    report_dir = report_dir or new_work_dir(spark, "verification")
+    for name, audit in report.items():
+        audit.write.mode("append").parquet(f"{report_dir}/{name}")
+    return gate
+
+
+def exit_status(gate: DataFrame) -> int:
+    """0 when the gate passes overall, else 1."""
+    return 0 if gate.filter("check_name = 'overall'").first()["passed"] else 1
 
 
 def verification_report(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -199,8 +209,7 @@ def main(argv: list[str] | None = None) -> int:
     for name, df in report.items():
         print(f"== {name}")
         df.show(100, truncate=False)
-    overall = [r for r in report["gate"].collect() if r["check_name"] == "overall"][0]
-    return 0 if overall["passed"] else 1
+    return exit_status(report["gate"])
 
 
 if __name__ == "__main__":

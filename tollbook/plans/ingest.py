@@ -24,9 +24,10 @@ from tollbook.functions.columns import (
     round_half_up_long,
     utc_day,
 )
+from tollbook.plans.gateway import priced_gateway_rows
 from tollbook.plans.merge import merged_canonical
-from tollbook.schema import CANONICAL_COLUMNS, DEFAULT_AS_OF
-from tollbook.session import use_utc
+from tollbook.schema import DEFAULT_AS_OF
+from tollbook.session import new_work_dir, use_utc
 from tollbook.sources import payloads as pl
 from tollbook.sources.tables import read_table
 
@@ -75,21 +76,26 @@ def gateway_increase_rows(payloads: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("identity").alias("user_id"),
         F.col(ORDER),
     )
-    return _attach_order(rows, prices)
+    return priced_gateway_rows(rows, prices, ORDER)
 
 
-def _attach_order(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    from tollbook.operators.pricing import price_rows
-
-    priced = price_rows(rows.drop("cost_usd"), prices)
-    cost = F.when(F.col("cost_usd") == 0, F.lit(None)).otherwise(F.col("cost_usd")).cast("decimal(12,6)")
-    return priced.withColumn("cost_usd", cost).select(*CANONICAL_COLUMNS, ORDER)
+def skipped_answers(payloads: DataFrame) -> DataFrame:
+    """How many gateway increase answers cannot be used, per reason."""
+    answers = payloads.filter(F.col("kind") == "metric_vector")
+    unanswered = answers.filter(F.col("http_status").isNull()).select(F.lit("no_status").alias("reason"))
+    reasons = quarantine_reasons(answers.filter(F.col("http_status").isNotNull())).select("reason")
+    return reasons.unionByName(unanswered).groupBy("reason").agg(F.count(F.lit(1)).alias("payloads"))
 
 
 def ingest_gateway_increases(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:
-    """Landed hourly increase answers to priced hourly facts, merged."""
+    """Landed hourly increase answers to priced hourly facts, merged.
+
+    The counts of skipped answers are added to a folder named like the store plus '-skipped'."""
     use_utc(spark)
-    rows = gateway_increase_rows(read_table(spark, folder, "landed_payloads"), read_table(spark, folder, "price_list"))
+    landed = read_table(spark, folder, "landed_payloads")
+    store_dir = (store_dir or new_work_dir(spark, "usage_facts")).rstrip("/")
+    skipped_answers(landed).withColumn("run_time", F.lit(run_time)).write.mode("append").parquet(f"{store_dir}-skipped")
+    rows = gateway_increase_rows(landed, read_table(spark, folder, "price_list"))
     return merged_canonical(spark, folder, rows, run_time, store_dir, order=ORDER)
 
 

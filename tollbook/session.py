@@ -9,7 +9,6 @@ that setting gets a private folder, created here.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -18,15 +17,17 @@ from pyspark.sql import SparkSession
 UTC = dt.timezone.utc
 
 
-def build_session(app_name: str = "tollbook", cores: str | int = "*", shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
-    cores = str(cores)
-    parts = shuffle_partitions or (int(cores) if cores.isdigit() else os.cpu_count() or 8)
+def build_session(app_name: str = "tollbook", cores: int | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    It runs on the cluster that ``spark-submit`` or Spark's settings name, or
+    without one on all local cores; ``cores`` asks for that many local ones.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if cores:
+        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", str(cores))
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(parts))
+        builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
