@@ -122,6 +122,16 @@ def test_mix_meets_its_targets(docs):
     assert mixing.capped_targets([10, 100, 0], [3, 1, 2]) == [30.0, 80.0, 0.0]
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    large = spark.range(200).selectExpr("id AS doc_id", "'large' AS source", "repeat('w ', 50000) AS text")
+    small = spark.range(40).selectExpr("IF(id < 9, null, id % 20) AS doc_id", "'small' AS source", "concat(id, repeat(' w', 9)) AS text")
+    rows = mixing.mix_sources(large.union(small), shard_rows=20).collect()
+    taken = lambda size: sum(r["taken"] for r in rows if r["size"] == size)
+    assert (taken(10), taken(50_000)) == (1200, 9_999_200)
+    mixed = mixing.mix_documents(small.union(large.limit(1)), shard_rows=20).where("source = 'small'")
+    assert sorted(r["text"].split()[0] for r in mixed.collect()) == sorted(str(i) for i in range(40) for _ in range(3))
+
+
 def test_language_of_held_out_texts(spark):
     dice, letters = random.Random(5), {"xx": "abcde", "yy": "efghi"}
     rows = [(words(dice, dice.randint(3, 40), letters[lang]), lang) for lang in ("xx", "yy") for _ in range(60)]

@@ -1,10 +1,10 @@
 """Mixing of sources to target weights by Sainte-Laguë apportionment.
 
-All words are cut into blocks of equal size.  The blocks of the mix are given
-to the sources one at a time, each to the source with the highest quotient of
-its target by 1, 3, 5, ...; those of a source are given to its shards in the
-same way.  A shard then supplies its number of blocks from a seeded place in a
-seeded order of its documents, going round as often as needed.
+The words of the mix are given to the sources one at a time, each to the source
+with the highest quotient of its target by 1, 3, 5, ...  A source gives all its
+documents as often as its number of words allows; the words that are left are
+given to its shards by the same quotients.  A shard then supplies its number of
+words from a seeded place in a seeded order of its documents.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,27 +23,28 @@ from tollbook.sources.tables import read_table
 WEIGHTS = (1, 2, 3)
 #: Times that a mix may use a source's words, at most.
 MOST_REPEATS = 3
-#: Blocks that a mix consists of.
-BLOCKS = 1 << 18
-#: Documents in a shard, about.
-SHARD_ROWS = 10_000
+#: Documents of a source in one of its shards, about.
+SHARD_ROWS = 1000
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 20_260_601
 
 
-def apportion(weights: list[float], seats: int) -> list[int]:
-    """Seats for each weight by highest quotients weight / 1, / 3, / 5, ...; ties go to the earlier one."""
-    total = math.fsum(weights)
+def apportion(weights: list[float], seats: int, most: list[int] | None = None) -> list[int]:
+    """Seats for each weight, up to its ``most``, by highest quotients weight / 1, / 3, / 5, ...; ties go to the earlier one."""
+    total, most = math.fsum(weights), most or [seats] * len(weights)
     if total <= 0 or seats <= 0:
         return [0] * len(weights)
     # Whoever has a quotient above this bound gets that seat in any case; the rest is given out singly.
-    given = [math.floor(w * max(seats - len(weights), 0) / total + 0.5) for w in weights]
-    queue = [(-w / (2 * n + 1), i) for i, (w, n) in enumerate(zip(weights, given)) if w > 0]
+    given = [min(math.floor(w * max(seats - len(weights), 0) / total + 0.5), m) for w, m in zip(weights, most)]
+    queue = [(-w / (2 * n + 1), i) for i, (w, n, m) in enumerate(zip(weights, given, most)) if w > 0 and n < m]
     heapq.heapify(queue)
     for _ in range(seats - sum(given)):
-        _, i = queue[0]
+        if not queue:
+            break
+        _, i = heapq.heappop(queue)
         given[i] += 1
-        heapq.heapreplace(queue, (-weights[i] / (2 * given[i] + 1), i))
+        if given[i] < most[i]:
+            heapq.heappush(queue, (-weights[i] / (2 * given[i] + 1), i))
     return given
 
 
@@ -64,83 +64,90 @@ def capped_targets(sizes: list[int], weights: list[float], most_repeats: float =
     return targets
 
 
-def mix_sources(docs: DataFrame, seed: int = SEED, blocks: int = BLOCKS, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """How many words the mix takes from each document.
-
-    ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
-    ignored.  Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``
-    (of its source), ``taken``, and ``part_from`` and ``part_words``: besides
-    taking the document ``taken`` div ``size`` times, the mix takes so many of
-    its words from that word on.  A null source is a source of its own, null
-    and empty texts have size 0, and of repeated rows each counts.
-    """
+def counted(docs: DataFrame, columns: list[str], seed: int) -> DataFrame:
+    """``columns`` of each row as ``doc``, with its ``origin``, its number of words and its place in the seeded order."""
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(
-        "doc_id",
+    return docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"),
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("origin"),
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("order"),
     )
-    rows = materialize(rows, "word-counts")
-    shards = max(1, math.ceil(rows.count() / shard_rows))
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    rows = rows.withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order"), F.lit(shards)))
-    groups = materialize(rows.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size")), "shard-sizes")
+
+
+def taken_words(docs: DataFrame, columns: list[str], seed: int, shard_rows: int) -> DataFrame:
+    """Each row's ``columns`` as ``doc``, with the columns that ``mix_sources`` describes."""
+    spark, whole = docs.sparkSession, "text" in columns
+    rows = materialize(counted(docs, ["doc_id"], seed), "word-counts")
 
     # One row per source reaches the driver, where the targets are shared out.
-    sources = sorted(groups.groupBy("origin").agg(F.sum("shard_size").alias("size")).collect(), key=lambda r: (r["origin"] == "", r["origin"]))
+    sources = rows.groupBy("origin").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
+    sources.sort(key=lambda r: (r["origin"] == "", r["origin"]))
     sizes = [r["size"] for r in sources]
     targets = capped_targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))])
-    block = max(1, math.ceil(sum(sizes) / blocks))
-    quotas = apportion(targets, round(sum(sizes) / block))
-    table = pd.DataFrame({"origin": [r["origin"] for r in sources], "source_size": sizes, "target": targets, "quota": quotas})
-    per_source = docs.sparkSession.createDataFrame(table, "origin string, source_size long, target double, quota long")
+    quotas = apportion(targets, sum(sizes), [MOST_REPEATS * size for size in sizes])
+    shards = [math.ceil(r["n"] / shard_rows) for r in sources]
+    table = pd.DataFrame({"origin": [r["origin"] for r in sources], "source_size": sizes, "target": targets, "quota": quotas, "shards": shards})
+    per_source = F.broadcast(spark.createDataFrame(table, "origin string, source_size long, target double, quota long, shards long"))
+
+    def sharded(rows: DataFrame) -> DataFrame:
+        return rows.join(per_source, "origin").withColumn("shard", F.expr("pmod(xxhash64(order), shards)"))
 
     def share(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("shard")
-        given = apportion([float(x) for x in group["shard_size"]], int(group["quota"].iloc[0]))
-        words = np.minimum(np.array(given, dtype=np.int64) * block, MOST_REPEATS * group["shard_size"])
-        return group.assign(words=words)[["origin", "shard", "shard_size", "source_size", "target", "words"]]
-
-    supplies = groups.join(per_source, "origin").groupBy("origin").applyInPandas(
-        share, "origin string, shard long, shard_size long, source_size long, target double, words long"
-    )
-    # A shard's words lie on a circle; the mix goes round it whole times and then takes the arc [first, first + rest).
-    supplies = supplies.withColumn("rounds", F.expr("words div greatest(shard_size, 1)"))
-    supplies = supplies.withColumn("rest", F.expr("words - rounds * shard_size"))
-    start = F.pmod(F.xxhash64(F.lit(seed), "origin", "shard"), F.expr(f"greatest(shard_size div {block}, 1)")) * block
-    supplies = supplies.withColumn("first", start)
-
-    before = Window.partitionBy("origin", "shard").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("begin", F.coalesce(F.sum("size").over(before), F.lit(0))).join(supplies, ["origin", "shard"])
+        sizes, quota = group["shard_size"].tolist(), int(group["quota"].iloc[0])
+        rounds, left = divmod(quota, max(sum(sizes), 1))
+        return group.assign(rounds=rounds, rest=apportion(sizes, left, sizes))[["origin", "shard", "shard_size", "rounds", "rest"]]
+
+    groups = sharded(rows).groupBy("origin", "shard", "quota").agg(F.sum("size").alias("shard_size"))
+    supplies = groups.groupBy("origin").applyInPandas(share, "origin string, shard long, shard_size long, rounds long, rest long")
+    # A shard's words lie on a circle; after the whole rounds, the mix takes the arc [first, first + rest).
+    supplies = supplies.withColumn("first", F.pmod(F.xxhash64(F.lit(seed), "origin", "shard"), F.expr("greatest(shard_size, 1)")))
+
+    before = Window.partitionBy("origin", "shard").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sharded(counted(docs, columns, seed) if whole else rows)
+    placed = placed.withColumn("begin", F.coalesce(F.sum("size").over(before), F.lit(0))).join(supplies, ["origin", "shard"])
     placed = placed.selectExpr(
-        "doc_id", "size", "source_size", "target", "rounds", "begin", "first", "rest",
+        "doc", "size", "source_size", "target", "rounds", "begin", "first",
         "greatest(least(begin + size, first + rest) - greatest(begin, first), 0) AS straight",
         "greatest(least(begin + size, first + rest - shard_size) - begin, 0) AS wrapped",
     )
     return placed.selectExpr(
-        "doc_id", "size", "source_size", "target",
+        "doc", "size", "source_size", "target",
         "rounds * size + straight + wrapped AS taken",
         "IF(straight > 0 AND wrapped = 0, greatest(first - begin, 0), 0) AS part_from",
         "IF(size = 0, 0, (straight + wrapped) % size) AS part_words",
     )
 
 
-def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = SEED, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """How many words the mix takes from each document.
+
+    ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are
+    ignored.  Returns ``doc_id``, ``size`` (words), ``source_size``, ``target``
+    (of its source), ``taken``, and ``part_from`` and ``part_words``: besides
+    taking the document ``taken`` div ``size`` times, the mix takes so many of
+    its words from that word on.  A null source is a source of its own, null
+    and empty texts have size 0, and of repeated rows each counts.
+    """
+    return taken_words(docs, ["doc_id"], seed, shard_rows).select("doc.doc_id", "size", "source_size", "target", "taken", "part_from", "part_words")
+
+
+def mix_documents(docs: DataFrame, seed: int = SEED, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``.
 
     A document comes as often as the mix takes it whole; where it takes only
     some of its words, these come as one more row, joined by single spaces.
+    Rows without an id or with the id of another row are documents of their own.
     """
-    plan = mix_sources(docs, seed).where("taken > 0").select("doc_id", "size", "taken", "part_from", "part_words")
-    plan = plan.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_id")
-    rows = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
+    rows = taken_words(docs, docs.columns, seed, shard_rows).where("taken > 0")
     whole = F.expr("taken div size").cast("int")
     copies = F.concat(F.array_repeat(F.lit(False), whole), F.array_repeat(F.lit(True), F.when(F.col("part_words") > 0, 1).otherwise(0)))
     rows = rows.withColumn("_part", F.explode(copies))
-    words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
+    words = F.regexp_extract_all("doc.text", F.lit(f"({WORD})"))
     part = F.array_join(F.slice(words, (F.col("part_from") + 1).cast("int"), F.col("part_words").cast("int")), " ")
-    text = F.when(F.col("_part"), part).otherwise(F.col("text"))
-    return rows.select(*[(text.alias(c) if c == "text" else F.col(f"`{c}`")) for c in docs.columns])
+    text = F.when(F.col("_part"), part).otherwise(F.col("doc.text"))
+    return rows.select(*[(text if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
