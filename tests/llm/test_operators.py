@@ -186,6 +186,13 @@ def test_main_text_of_unseen_layouts(spark):
     assert {r["page_id"]: r["text"] for r in rows} == {1: "A & B\nOne two.\nThree four.", 2: "", 3: ""}
 
 
+@pytest.mark.parametrize("start", ["<head><title>T</title><body>", "<head><meta charset=utf-8><title>T</title>", "<title>T</title><body>", "<head><title>T</title></head><body>"])
+def test_pages_may_leave_out_the_tags_of_their_head(start):
+    texts, _ = main_text.blocks_of(f"<!doctype html><html>{start}<p>One.<p>Two.</html>")
+    assert texts == ["One.", "Two."]
+    assert main_text.blocks_of(f"<html>{start}Bare text.<p>Two.</html>")[0] == ["Bare text.", "Two."]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for made in (near_duplicates.near_duplicate_groups(none), mixing.mix_sources(none), sharding.assign_shards(none, "doc_id"), token_counts.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))):

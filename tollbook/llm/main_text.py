@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollbook.sources.tables import read_table
 
-UNSEEN = frozenset("head script style noscript template svg math iframe object canvas audio video map select datalist textarea".split())
+UNSEEN = frozenset("head title script style noscript template svg math iframe object canvas audio video map select datalist textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that a start tag ends, if they are open: the end tags that authors may leave out.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that can stand in a head; any other one, and text, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 NEVER_IN_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 LIMITS = frozenset("table ul ol dl div section article body td th li".split())
 
@@ -89,7 +91,14 @@ class Blocks(HTMLParser):
                 del self.open[i:]
                 return
 
+    def end_head(self) -> None:
+        """Close a head that what comes next cannot stand in."""
+        if self.open and self.open[-1][0] == "head":
+            self.leave("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE and tag not in UNSEEN:
             self.end_block()
         if tag in VOID:
@@ -121,6 +130,8 @@ class Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             if any(t == "a" for t, _ in self.open):
