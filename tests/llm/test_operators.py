@@ -52,6 +52,17 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert sorted(map(tuple, near_duplicates.near_duplicate_groups(docs).collect()), key=str) == want
 
 
+def test_one_document_of_each_group_is_kept_whatever_the_ids(spark):
+    dice = random.Random(9)
+    texts = [words(dice, 60) for _ in range(8)]
+    ids = [None, None, None, 5, 5, 5, 6, 7]
+    rows = [*zip(ids, texts), (None, texts[0] + " edited"), (5, texts[4].upper()), (9, texts[1] + " edited"), (5, texts[3]), (None, ""), (None, ""), (5, None)]
+    kept = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 11 and sum(not r["text"] for r in kept) == 3
+    assert {(r["text"] or "").lower().removesuffix(" edited") for r in kept} == {*texts, ""}
+    assert (9, texts[1] + " edited") in {tuple(r) for r in kept}
+
+
 def test_similar_sets_share_a_key():
     dice, costs = np.random.default_rng(2), np.random.default_rng(3).integers(0, 200, 1 << 16).astype(np.uint8)
     for size in [*range(1, 40), 60, 64, 65, 100, 128, 170, 257, 400, 513, 1000]:

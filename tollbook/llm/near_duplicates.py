@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm.components import components
@@ -265,36 +265,39 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame
             yield batch.loc[linked, ["a", "b"]]
 
     needed = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    chosen = classes.join(needed, "class").select("class", "doc_id", "size")
-    texts = materialize(docs.join(chosen, "doc_id").select("class", "text").dropDuplicates(["class"]), "texts")
+    chosen = classes.join(needed, "class").selectExpr("class", "doc_id AS id", "text_key AS key")
+    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+    texts = materialize(texts.select("class", "text").dropDuplicates(["class"]), "texts")
     sides = pairs.join(texts.selectExpr("class AS a", "text AS one"), "a").join(texts.selectExpr("class AS b", "text AS other"), "b")
     return materialize(sides.mapInPandas(check, "a long, b long"), "links")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+def lowest_row() -> Column:
+    """``doc_id`` and ``text_key`` of the row with the smallest id, or of one without an id if there is no other."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
 
-    ``component_id`` is the smallest ``doc_id`` among all documents that are
-    reachable by links, the document itself included.  Null texts and texts
-    without words have no shingles and are linked with nothing.  Rows that
-    repeat an id are documents of their own; other columns are ignored.
+
+def linked_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``size`` (shingles) and ``component`` of every row.
+
+    Rows with shingles are reachable by links if they have the same component.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [(len(s), fingerprint(s), sketch(s)) for s in shingle_sets(list(batch["text"]))]
-            yield pd.DataFrame(sets, columns=["size", "class", "sketch"]).assign(doc_id=batch["doc_id"])
+            yield pd.DataFrame(sets, columns=["size", "class", "sketch"]).assign(doc_id=batch["doc_id"], text_key=batch["text_key"])
 
-    described = materialize(docs.mapInPandas(describe, f"doc_id {kind}, size long, class long, sketch binary"), "described")
+    described = materialize(docs.mapInPandas(describe, f"doc_id {kind}, text_key long, size long, class long, sketch binary"), "described")
     partitions = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
     meetings = materialize(shared_subsets(docs, partitions), "meetings")
 
-    met = described.join(meetings.select("class").distinct(), "class").where("doc_id IS NOT NULL")
-    classes = met.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    classes = materialize(classes, "classes")
+    met = described.join(meetings.select("class").distinct(), "class")
+    classes = met.groupBy("class").agg(lowest_row().alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    classes = materialize(classes.select("class", "row.doc_id", "row.text_key", "size", "sketch"), "classes")
 
     # The class that shares most subsets leads a meeting: of edited copies, that is one with few edits.
     shared = meetings.groupBy("class").agg(F.sum("weight").alias("shared"))
@@ -309,7 +312,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         joined = components(links.union(verified(rest, classes, docs)))
 
     named = described.join(joined.withColumnRenamed("node", "class"), "class", "left")
-    named = named.withColumn("component", F.coalesce("component", "class"))
+    return named.select("doc_id", "text_key", "size", F.coalesce("component", "class").alias("component"))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+
+    ``component_id`` is the smallest ``doc_id`` among all documents that are
+    reachable by links, the document itself included.  Null texts and texts
+    without words have no shingles and are linked with nothing.  Rows that
+    repeat an id are documents of their own; other columns are ignored.
+    """
+    named = linked_documents(docs)
     lowest = named.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("lowest"))
     named = named.join(lowest, "component", "left")
     return named.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -321,7 +335,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    kept = docs.join(groups.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
+    """``docs`` with one document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id or with the id of another row are documents of their
+    own, and all documents without words are kept.
+    """
+    linked = materialize(linked_documents(docs), "linked")
+    first = linked.where("size > 0").groupBy("component").agg(lowest_row().alias("row"))
+    chosen = first.selectExpr("row.doc_id AS _id", "row.text_key AS _key", "false AS _wordless")
+    chosen = chosen.union(linked.where("size = 0").selectExpr("doc_id", "text_key", "true").distinct())
+    kept = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
+    # Rows that share their id and text are copies, of which one stays, unless they have no words.
+    kept = kept.withColumn("_row", F.when(F.col("_wordless"), F.monotonically_increasing_id()))
+    return kept.dropDuplicates(["_id", "_key", "_row"]).select(docs.columns)
