@@ -188,6 +188,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.train_scorer(spark.createDataFrame([], "text string, toxic int")).score(["a"], {})[0] < toxicity.THRESHOLD
 
 
+def test_copies_of_a_text_do_not_change_what_toxicity_learns(spark):
+    dice = random.Random(10)
+    rows = [(" ".join([*words(dice, 40).split(), *["vile"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(200)]
+    once = spark.createDataFrame(rows, "text string, toxic int")
+    first = once.where("toxic = 1").orderBy(F.xxhash64("text")).limit(1)
+    copied = once.union(first.withColumn("text", F.explode(F.array_repeat("text", 2500))))
+    assert toxicity.train_scorer(copied).known == toxicity.train_scorer(once).known != {}
+
+
 def test_main_text_of_unseen_layouts(spark):
     field = main_text.trained_field()
     pages = list(main_text.example_pages(100, seed=77))

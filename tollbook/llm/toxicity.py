@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.session import materialize
 from tollbook.sources.tables import read_table
 
 WINDOW, STEP = 64, 32
@@ -191,10 +192,14 @@ class Scorer:
 
 
 def train_scorer(labelled: DataFrame) -> Scorer:
-    """Train on ``text`` and ``toxic`` (0 or 1) of at most ``TRAINING_ROWS`` rows of each class, chosen by hash."""
+    """Train on ``text`` and ``toxic`` (0 or 1) of at most ``TRAINING_ROWS`` distinct texts of each class, chosen by hash."""
     rows = labelled.select("text", "toxic").dropna().where(F.col("toxic").isin(0, 1))
-    parts = [rows.where(F.col("toxic") == k).orderBy(F.xxhash64("text")).limit(TRAINING_ROWS) for k in (0, 1)]
-    some = parts[0].unionAll(parts[1]).toPandas()
+    rows = rows.select(F.xxhash64("text").alias("key"), F.col("toxic").cast("int").alias("toxic"), "text")
+    # Only hashes are compared over all rows; copies of a text count once.
+    keys = materialize(rows.select("key", "toxic").distinct(), "training-keys")
+    parts = [keys.where(F.col("toxic") == k).orderBy("key").limit(TRAINING_ROWS) for k in (0, 1)]
+    some = rows.join(F.broadcast(parts[0].unionAll(parts[1])), ["key", "toxic"]).distinct().toPandas()
+    some = some.sort_values(["toxic", "key", "text"], ignore_index=True)
     labels, words = some["toxic"].to_numpy(dtype=np.int64), [t.lower().split() or [""] for t in some["text"]]
     network, spelled = Network(), [[WORDS.findall(w) for w in own] for own in words]
     counts = [Counter(), Counter()]
