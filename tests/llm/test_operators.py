@@ -161,11 +161,24 @@ def test_passages_with_few_edits_are_found(spark):
     texts = [inside(items[0][1].upper()), inside(changed), inside("  ".join(items[2][1].split())), words(dice, 300), inside(items[3][1][:90]), None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     bench = spark.createDataFrame(items, "item_id long, text string")
-    assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, bench).collect()) == [(0, 0), (1, 1), (2, 2)]
-    assert decontamination.drop_contaminated(docs, bench).count() == 4
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_items(docs, bench).collect()) == [(0, 0), (1, 1), (2, 2), (4, 3)]
+    assert decontamination.drop_contaminated(docs, bench).count() == 3
     assert decontamination.find_items(docs, bench.limit(0)).count() == 0
 
 
+def test_quotes_replaced_words_and_short_items_are_found(spark):
+    dice = random.Random(11)
+    item, long = words(dice, 30)[:81], words(dice, 80)
+    begin = item.index(" ", 35) + 1
+    replaced = item[:begin] + "xyzxyz" + item[item.index(" ", begin) :]
+    texts = [f"{words(dice, 50)} {t} {words(dice, 50)}" for t in (replaced, long[137:227], "Zig, zag!", "zigs zag", "zig")]
+    docs = spark.createDataFrame([(None if i == 0 else 1, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(0, item), (1, long), (2, "zig, zag"), (3, "zig")], "item_id long, text string")
+    found = decontamination.find_items(docs, bench).collect()
+    assert sorted((r["item_id"], r["edits"] > 0) for r in found) == [(0, True), (1, False), (2, False), (3, False), (3, False)]
+    assert sorted(r["text"] for r in decontamination.drop_contaminated(docs, bench).collect()) == sorted(texts[2:])
+
+
 def test_neighbours_equal_brute_force_on_small_data(spark):
     dice = np.random.default_rng(7)
     rows = [(i, v.tolist()) for i, v in enumerate(dice.normal(size=(300, 8)))] + [(300 + i, [1.0] * 8) for i in range(12)]

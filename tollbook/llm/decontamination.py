@@ -1,30 +1,38 @@
-"""Documents that contain benchmark items, possibly with small edits.
+"""Documents that contain or quote benchmark items, possibly with edits.
 
 Texts are compared in lower case with single spaces.  An item of n characters
-may differ from the document by 6 % of n edits.  By the q-gram lemma such a
-region shares at least n - q + 1 - q * edits of the item's q-grams, and these
-lie within a few diagonals (place in the document minus place in the item).
-So shared q-grams are counted in overlapping bands of diagonals, bands below
-the bound are dropped, and an alignment decides about the others.
+may differ from the document by 10 % of n edits, so that one replaced word does
+not hide it.  Long items are also looked for as overlapping passages, which may
+differ by 6 %.  By the q-gram lemma a region with that many edits shares at
+least n - q + 1 - q * edits of the q-grams, and these lie within a few diagonals
+(place in the document minus place in the item).  So shared q-grams are counted
+in overlapping bands of diagonals, bands below the bound are dropped, and an
+alignment decides about the others.  Short items are looked for as they are.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollbook.sources.tables import read_table
 
-Q = 12
-EDIT_RATE = 0.06
+Q = 8
+EDIT_RATE, PASSAGE_EDIT_RATE = 0.1, 0.06
+#: Characters of a passage, and from the start of one to that of the next; a literal quote of both together holds a passage.
+PASSAGE, PASSAGE_STEP = 60, 30
+#: Items below this length must occur without edits and as whole words.
+SHORT = 12
 #: Characters of benchmark items that are looked for in one pass over the documents.
 PASS_CHARS = 4_000_000
 #: Document characters that are looked at together.
 CHUNK = 1_000_000
-TABLE_BITS = 22
+TABLE_BITS, COUNTERS = 22, 1 << 20
 FIRST, LAST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -38,19 +46,26 @@ def folded(text: str) -> np.ndarray:
     return (points ^ (points >> np.uint32(8))).astype(np.uint8)
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of the ``Q`` characters from each place on."""
-    n = len(codes) - Q + 1
+def gram_hashes(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    """A hash of the ``q`` characters from each place on, for up to 16."""
+    n = len(codes) - q + 1
     if n <= 0:
         return np.empty(0, dtype=np.uint64)
-    head = np.ndarray((n,), dtype="<u8", buffer=codes, strides=(1,))
-    tail = np.ndarray((n,), dtype="<u8", buffer=codes, offset=Q - 8, strides=(1,))
-    made = head * FIRST
+    padded = np.append(codes, np.zeros(8, dtype=np.uint8))
+    own = np.uint64((1 << 8 * min(q, 8)) - 1)
+    made = (np.ndarray((n,), dtype="<u8", buffer=padded, strides=(1,)) & own) * FIRST
     made ^= made >> np.uint64(29)
-    made += tail * LAST
+    if q > 8:
+        made += np.ndarray((n,), dtype="<u8", buffer=padded, offset=q - 8, strides=(1,)) * LAST
     return made * FIRST
 
 
+def pieces(text: str) -> list[tuple[str, float]]:
+    """What an item is looked for as, with the rate of edits: the whole and, of a long one, its passages."""
+    last = len(text) - PASSAGE
+    return [(text, EDIT_RATE)] + [(text[b : b + PASSAGE], PASSAGE_EDIT_RATE) for b in [*range(0, last, PASSAGE_STEP), last] if last > 0]
+
+
 def distance_within(item: str, region: str, most: int) -> tuple[int, int] | None:
     """Fewest edits from ``item`` to any part of ``region`` and where that part ends, if no more than ``most``."""
     if (at := region.find(item)) >= 0:
@@ -69,28 +84,49 @@ def distance_within(item: str, region: str, most: int) -> tuple[int, int] | None
 
 
 class ItemIndex:
-    """The q-grams of some benchmark items."""
+    """The q-grams of some benchmark items and of their passages, and the hashes of short items."""
 
     def __init__(self, items: list[tuple[int | None, str]]):
         self.ids = [i for i, _ in items]
-        self.texts = [t for _, t in items]
-        lengths = np.array([len(t) for t in self.texts])
-        self.edits = np.minimum((lengths * EDIT_RATE).astype(np.int64), (lengths - Q) // Q)
+        self.short: dict[int, dict[int, list[tuple[int, str]]]] = {}
+        for i, (_, text) in enumerate(items):
+            if len(text) < SHORT:
+                name = int(gram_hashes(folded(text), len(text))[0])
+                self.short.setdefault(len(text), {}).setdefault(name, []).append((i, text))
+        made = [(i, *piece) for i, (_, text) in enumerate(items) if len(text) >= SHORT for piece in pieces(text)]
+        self.owner = [i for i, _, _ in made]
+        self.texts = [t for _, t, _ in made]
+        self.part = [i == before for i, before in zip(self.owner, [None, *self.owner])]
+        lengths = np.array([len(t) for t in self.texts], dtype=np.int64)
+        self.edits = np.minimum((lengths * np.array([rate for _, _, rate in made])).astype(np.int64), (lengths - Q) // Q)
         self.least = lengths - Q + 1 - Q * self.edits
         self.width = 2 * self.edits + 1
         grams = [gram_hashes(folded(t)) for t in self.texts]
-        hashes = np.concatenate(grams)
+        hashes = np.concatenate([np.empty(0, dtype=np.uint64), *grams])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        self.item = np.repeat(np.arange(len(grams)), np.array([len(g) for g in grams], dtype=np.int64))[order]
+        self.place = np.concatenate([np.empty(0, dtype=np.int64), *(np.arange(len(g)) for g in grams)])[order]
         self.known = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.known[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
 
-    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, edits, end of the region in the text) for every item that a text contains."""
+    def find_short(self, texts: list[str], codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, bool, int, int]]:
+        """What ``find`` gives, for short items."""
+        for length, named in self.short.items():
+            hashes = gram_hashes(codes, length)
+            at = np.flatnonzero(np.isin(hashes, np.array(list(named), dtype=np.uint64)))
+            met = np.unique(np.stack([np.searchsorted(starts, at, "right").astype(np.uint64) - np.uint64(1), hashes[at]]), axis=1)
+            for t, name in met.T.tolist():
+                for i, text in named[name]:
+                    if found := re.search(rf"(?<!\w){re.escape(text)}(?!\w)", texts[t]):
+                        yield t, i, False, 0, found.end()
+
+    def find(self, texts: list[str]) -> Iterator[tuple[int, int, bool, int, int]]:
+        """(text, item, whether only a passage, edits, end of the region in the text) for every item that a text contains."""
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        hashes = gram_hashes(folded("\0".join(texts)))
+        codes = folded("\0".join(texts))
+        yield from self.find_short(texts, codes, starts)
+        hashes = gram_hashes(codes)
         at = np.flatnonzero(self.known[hashes >> np.uint64(64 - TABLE_BITS)])
         low = np.searchsorted(self.hashes, hashes[at], "left")
         count = np.searchsorted(self.hashes, hashes[at], "right") - low
@@ -102,6 +138,11 @@ class ItemIndex:
         diagonal = at - starts[text] - self.place[entry] + self.edits[item]
         # Two bands of double width cover every diagonal, so some band holds all diagonals of a region.
         band = diagonal // self.width[item]
+        # Counts by a hash of the band are never too low, so most bands go before anything is sorted.
+        slot = (text * 0x9E3779B1 + item * 0x85EBCA77 + band) % COUNTERS
+        met = np.bincount(slot, minlength=COUNTERS)
+        likely = met[slot] + np.maximum(met[slot - 1], met[(slot + 1) % COUNTERS]) >= self.least[item]
+        text, item, band = text[likely], item[likely], band[likely]
         keys = np.stack([np.concatenate([text, text]), np.concatenate([item, item]), np.concatenate([band, band - 1])])
         order = np.lexsort(keys[::-1])
         keys = keys[:, order]
@@ -112,27 +153,30 @@ class ItemIndex:
             begin = max(0, b * width - 2 * edits)
             region = texts[t][begin : (b + 2) * width + len(self.texts[i]) + edits]
             if found := distance_within(self.texts[i], region, edits):
-                yield t, i, found[0], begin + found[1]
+                yield t, self.owner[i], self.part[i], found[0], begin + found[1]
 
 
-def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row for each document and benchmark item that it contains: ``doc_id``, ``item_id``, ``edits``, ``ends_at``.
+def find_items(docs: DataFrame, items: DataFrame, shortest: int = 1) -> DataFrame:
+    """One row for each document and benchmark item that it contains or quotes: ``doc_id``, ``item_id``, ``edits``, ``ends_at``.
 
     ``ends_at`` is where the closest occurrence ends in the document's text in
-    lower case with single spaces.  Null texts contain nothing, and items
-    shorter than 12 characters are not looked for, as they occur by chance.
-    Repeated rows are reported each for itself; other columns are ignored.
+    lower case with single spaces; where the document has only a passage of the
+    item, ``edits`` and ``ends_at`` are those of the passage.  Null texts contain
+    nothing, and items shorter than 12 characters are found as whole words only.
+    Items of fewer than ``shortest`` characters are left out.  Repeated rows are
+    reported each for itself; other columns are ignored.
     """
     spark, passes, size = docs.sparkSession, [[]], 0
     for row in items.select("item_id", "text").dropna(subset=["text"]).toLocalIterator():
         text = normal(row["text"])
-        if len(text) < Q:
+        if len(text) < shortest:
             continue
-        if size and size + len(text) > PASS_CHARS:
+        chars = sum(len(piece) for piece, _ in pieces(text))
+        if size and size + chars > PASS_CHARS:
             passes.append([])
             size = 0
         passes[-1].append((row["item_id"], text))
-        size += len(text)
+        size += chars
 
     kind, item_kind = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
     schema, found = f"doc_id {kind}, item_id {item_kind}, edits int, ends_at long", None
@@ -147,10 +191,10 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
                 for i, text in enumerate(texts):
                     size += len(text)
                     if size >= CHUNK or i + 1 == len(texts):
-                        best: dict[tuple[int, int], tuple[int, int]] = {}
-                        for t, item, edits, end in index.value.find(texts[begin : i + 1]):
-                            best[t, item] = min(best.get((t, item), (edits, end)), (edits, end))
-                        rows += [(ids[begin + t], index.value.ids[item], *what) for (t, item), what in best.items()]
+                        best: dict[tuple[int, int], tuple[bool, int, int]] = {}
+                        for t, item, *what in index.value.find(texts[begin : i + 1]):
+                            best[t, item] = min(best.get((t, item), tuple(what)), tuple(what))
+                        rows += [(ids[begin + t], index.value.ids[item], *what[1:]) for (t, item), what in best.items()]
                         begin, size = i + 1, 0
                 if rows:
                     yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "ends_at"])
@@ -166,5 +210,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those that contain a benchmark item; documents without an id are kept."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that contain or quote a benchmark item, whatever their ids.
+
+    Items shorter than 12 characters drop nothing, as they occur by chance.
+    """
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = find_items(keyed, items, SHORT).select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col("_key"), "left_anti")
