@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tollbook.llm import decontamination, language, main_text, mixing, near_duplicates, neighbours, sharding, token_counts, token_records, toxicity
+from tollbook.llm import blocks, decontamination, language, main_text, mixing, near_duplicates, neighbours, sharding, token_counts, token_records, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, size long, shard int, score double"
 ODD = [None, "", " ", "  a  b ", "a ", "\n", "a\n\nb", "\t x", "x▁ y", "a\xa0 b", "<s> </s>", "<|endoftext|> a", "日本語 テキスト", "a\x1cb .\x1c", "don't  I'll", "w " * 30_000]
@@ -101,6 +101,35 @@ def test_token_records_round_trip(spark, docs):
     assert len(found) == docs.count()
 
 
+def test_token_counts_and_ids_with_any_white_space(spark):
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    dice, folder = random.Random(12), os.environ["TOKENIZER_DIR"]
+    texts = ["a  \n", " a \n", "a\n\n", "\n"] + ["".join(dice.choices(["a", "É", "ll", "'", "s", "1", "_", ",", "ß", "²", "日", " ", " ", "\n", "\t", "\r", "\xa0"], k=dice.randint(0, 12))) for _ in range(4000)]
+    counter, pieces = token_counts.PieceCounter(f"{folder}/piece_bpe_32k.model"), sentencepiece.SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
+    assert counter.count(texts) == [len(pieces.encode(t)) for t in texts]
+    encoder, library = token_records.text_encoder(f"{folder}/byte_bpe_50k.json"), Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_records_start_after_those_of_all_earlier_files(spark):
+    names = [f"file:/x/part-{part:05d}-8d1c-c{file:03d}.txt" for part in (0, 7, 99_999, 100_000) for file in (0, 1, 999, 1000, 1001)]
+    rows = [(i, name, 0, 3 + i) for i, name in enumerate(names)]
+    found = token_records.with_starts(spark.createDataFrame(rows, "key long, file string, file_start long, n_tokens long"))
+    assert [r["start"] for r in found.orderBy("key").collect()] == [sum(range(3, 3 + i)) for i in range(len(names))]
+
+
+def test_large_records_are_spread_over_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 10)
+    made = [bytes(b) for frame in blocks.in_blocks([b"aaaa", b"bbbb", b"c" * 20, b"d"], b"\n") for b in frame["value"]]
+    assert made == [b"aaaa\nbbbb", b"c" * 20, b"d"]
+    rows = spark.createDataFrame([(bytes([65 + i]),) for i in range(40)], "value binary").coalesce(1)
+    blocks.write_blocks(rows, "\n", f"{tmp_path}/out")
+    assert sorted(len(f.read_bytes()) for f in (tmp_path / "out").glob("part-*")) == [16, 32, 32]
+
+
 def test_damaged_records_are_found():
     framed = token_records.frame(b"12345678ab") + b"\n"
     assert list(token_records.unframe(framed * 2)) == [(0, b"12345678ab"), (27, b"12345678ab")]
@@ -201,6 +230,12 @@ def test_toxicity_of_held_out_texts(spark):
     assert toxicity.train_scorer(spark.createDataFrame([], "text string, toxic int")).score(["a"], {})[0] < toxicity.THRESHOLD
 
 
+def test_labels_that_disagree_are_not_learned(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None), (None, "d"), (6, "a")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 1), (None, 1), (6, 1), (6, 7)], "doc_id long, toxic int")
+    assert [tuple(r) for r in toxicity.labelled_texts(docs, labels).collect()] == [("a", 1)]
+
+
 def test_copies_of_a_text_do_not_change_what_toxicity_learns(spark):
     dice = random.Random(10)
     rows = [(" ".join([*words(dice, 40).split(), *["vile"] * (i % 4 == 0)]), int(i % 4 == 0)) for i in range(200)]

@@ -24,7 +24,7 @@ TOKEN_LIMIT = 4096
 #: Distinct pre-tokens that a worker remembers between batches; more are counted again.
 REMEMBERED = 400_000
 
-SPACED = re.compile(r" *[^ ]+(?: +$)?| +$")
+SPACED = re.compile(r" *[^ ]+(?: +\Z)?| +\Z")
 
 
 def pre_tokens(text: str) -> list[str]:

@@ -11,13 +11,15 @@ payload               key (signed 64 bits), then the ids (unsigned, 16 bits
 1 byte                a line feed
 ====================  =======================================================
 
-Files are in ascending order of the key, within a file and by name.  The index
-is a Parquet table with one row per record: file, offset, length, number of
-ids, and the number of ids before it in its file.
+Records are in ascending order of the key, within a file and over the files by
+the two numbers in their names (partition, and file of the partition).  The
+index is a Parquet table with one row per record: file, offset, length, number
+of ids, and the number of ids before it in its file.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -29,14 +31,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tollbook.llm.blocks import in_blocks, write_blocks
 from tollbook.session import new_work_dir
 from tollbook.sources.tables import read_table
 
 END_ID = 0
-#: Records in a file at most, which keeps a file small enough to be read as one value.
-FILE_RECORDS = 10_000
-#: Distinct text parts that a worker remembers between batches; more are encoded again.
-REMEMBERED = 400_000
+#: Distinct text parts that a worker remembers; with more of them it starts anew.
+REMEMBERED = 500_000
+#: The parts of a text with more characters are not held all at once.
+LONG_TEXT = 1 << 20
 
 PARTS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 #: White space beyond the four characters above; a text with any is encoded in one piece.
@@ -70,12 +73,29 @@ def unframe(content: bytes) -> Iterator[tuple[int, bytes]]:
         at += size + 17
 
 
-class TextEncoder:
+#: Letters with marks behind them.  An apostrophe may belong to the letters, and what counts
+#: as a letter from U+0500 on depends on the version of Unicode.
+PLAIN_WORD = re.compile(r"([^\W\d_\u0500-\U0010ffff]+)([^\w\s'\u0500-\U0010ffff]*)\Z")
+#: Runs of white space that are more than one pre-token.
+UNEVEN_SPACE = ("  ", " \n", "\n ", "\n\n\n", "\t", "\r")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for themselves, others follow from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class TextEncoder(dict):
     """Encodes texts with a byte-level BPE file; the ids come as little-endian bytes.
 
     Pre-tokens of this kind of tokenizer never reach back over the start of a
     run of white space, so a text is cut there and each distinct part is
-    encoded once.
+    encoded once.  This dictionary holds the ids of parts by their text, in
+    which one leading space is left out.  Most parts are letters with marks
+    behind them, which are two pre-tokens; the vocabulary's model encodes these
+    without the steps before it.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -84,20 +104,59 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.kind = "<u2" if self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [[t] if RARE_SPACE.search(t) else PARTS.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = list(set().union(*parts).difference(self.known)) if parts else []
-        for at in range(0, len(new), 50_000):
-            some = new[at : at + 50_000]
-            for part, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(made.ids, dtype=self.kind).tobytes()
-        known = self.known
-        return [b"".join([known[p] for p in own]) for own in parts]
+        self.model, self.letters = self.tokenizer.model, byte_letters()
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.kind = "<u2" if size <= 1 << 16 else "<u4"
+        self.id_bytes = [np.array(i, dtype=self.kind).tobytes() for i in range(size)]
+        self.pre_tokens: dict[str, bytes] = {}
+        self.line_feed = self.whole("\n")
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
+
+    def pre_token(self, text: str) -> bytes:
+        found = self.pre_tokens.get(text)
+        if found is None:
+            tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
+            found = self.pre_tokens[text] = b"".join([self.id_bytes[token.id] for token in tokens])
+        return found
+
+    def __missing__(self, part: str) -> bytes:
+        on_new_line = part.startswith("\n")
+        plain = PLAIN_WORD.match(part, on_new_line)
+        if plain and plain[1].isalpha():
+            ids = self.line_feed + self.pre_token(plain[1]) if on_new_line else self.pre_token(" " + plain[1])
+            ids += self.pre_token(plain[2])
+        else:
+            ids = self.whole(part if on_new_line else " " + part)
+        self[part] = ids
+        return ids
+
+    def part(self, text: str) -> bytes:
+        """The ids of a part with any white space before it."""
+        if text[0] == " " and not text.startswith(" \n"):
+            return self[text[1:]]
+        if text[0] != "\n" and text not in self.pre_tokens:
+            self.pre_tokens[text] = self.whole(text)
+        return self[text] if text[0] == "\n" else self.pre_tokens[text]
+
+    def encode(self, text: str) -> bytes:
+        if len(self) + len(self.pre_tokens) > REMEMBERED:
+            self.clear()
+            self.pre_tokens.clear()
+        if RARE_SPACE.search(text):
+            return self.whole(text)
+        if len(text) > LONG_TEXT or text.endswith("\n\n") or any(run in text for run in UNEVEN_SPACE):
+            return b"".join(self.part(m[0]) for m in PARTS.finditer(text))
+        # The line feed before the text stands for its start, where no space is left out.
+        parts = f"\n{text}".replace("\n", " \n").split(" ")
+        return b"".join(map(self.__getitem__, parts[1:]))[len(self.line_feed) :]
+
+
+@functools.lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder of this process, so that a worker's later tasks know the parts of earlier ones."""
+    return TextEncoder(tokenizer_file)
 
 
 def write_records(texts: DataFrame, tokenizer_file: str, folder: str, key: str = "doc_id", text: str = "text") -> str:
@@ -106,21 +165,18 @@ def write_records(texts: DataFrame, tokenizer_file: str, folder: str, key: str =
     Null texts count as empty and null keys as the smallest key there is; rows
     that share a key follow each other, and other columns are ignored.
     """
-    kind = TextEncoder(tokenizer_file).kind
+    kind = text_encoder(tokenizer_file).kind
     end = np.array([END_ID], dtype=kind).tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TextEncoder(tokenizer_file)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at : at + 1000]
-                ids = encoder.encode(list(some["text"]))
-                yield pd.DataFrame({"value": [frame(struct.pack("<q", k) + i + end) for k, i in zip(some["key"], ids)]})
+        encoder = text_encoder(tokenizer_file)
+        rows = (row for batch in batches for row in zip(batch["key"], batch["text"]))
+        yield from in_blocks((frame(struct.pack("<q", key) + encoder.encode(text) + end) for key, text in rows), b"\n")
 
     rows = texts.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    framed = rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInPandas(encode, "value binary")
-    framed.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", FILE_RECORDS).text(folder)
+    # The second column spreads rows that share a key.
+    order = ["key", F.xxhash64("text")]
+    write_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(encode, "value binary"), "\n", folder)
     return kind
 
 
@@ -156,7 +212,8 @@ def read_record(content: bytes, offset: int, length: int, kind: str) -> tuple[in
 
 def with_starts(index: DataFrame) -> DataFrame:
     """The index with ``start``: the ids of all records before each one, over all files."""
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    number = lambda group: F.regexp_extract("file", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", group).cast("long")
+    before = Window.orderBy(number(1), number(2)).rowsBetween(Window.unboundedPreceding, -1)
     files = index.groupBy("file").agg(F.sum("n_tokens").alias("_ids"))
     files = files.select("file", F.coalesce(F.sum("_ids").over(before), F.lit(0)).alias("_before"))
     return index.join(files, "file").withColumn("start", F.col("_before") + F.col("file_start")).drop("_before")

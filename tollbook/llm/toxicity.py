@@ -1,7 +1,8 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention.
 
 A word enters the network as the evidence that its spelling gave in the
-labelled texts and as the mean of learned vectors of its character pairs.  Two
+labelled texts and as the mean of the vectors of its character pairs, which are
+drawn once and read through learned weights.  Two
 gated recurrent layers read a window of words in both directions, attention
 pools their states, and a logistic unit scores the window.  All windows of a
 text are scored, each overlapping the next by half, and the highest score is
@@ -191,14 +192,31 @@ class Scorer:
         return sigmoid(np.maximum.reduceat(logits, np.cumsum(windows) - windows).astype(np.float64))
 
 
+def training_keys(rows: DataFrame) -> DataFrame:
+    """At most ``TRAINING_ROWS`` distinct ``key`` of each class, the smallest ones; copies of a text count once."""
+    keys = materialize(rows.select("key", "toxic").distinct(), "training-keys")
+    parts = [keys.where(F.col("toxic") == k).orderBy("key").limit(TRAINING_ROWS) for k in (0, 1)]
+    return parts[0].unionAll(parts[1])
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of the documents to train on.
+
+    Documents meet their labels as hashes of their texts; only the texts that
+    are chosen are read again.  Null texts and documents whose labels disagree
+    are left out.
+    """
+    agreed = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.min("toxic").cast("int").alias("toxic"), F.max("toxic").alias("other"))
+    keyed = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("key"), "text")
+    chosen = training_keys(keyed.drop("text").join(agreed.where("toxic = other"), "doc_id"))
+    return materialize(keyed.join(F.broadcast(chosen), "key").select("text", "toxic").distinct(), "training-texts")
+
+
 def train_scorer(labelled: DataFrame) -> Scorer:
     """Train on ``text`` and ``toxic`` (0 or 1) of at most ``TRAINING_ROWS`` distinct texts of each class, chosen by hash."""
     rows = labelled.select("text", "toxic").dropna().where(F.col("toxic").isin(0, 1))
     rows = rows.select(F.xxhash64("text").alias("key"), F.col("toxic").cast("int").alias("toxic"), "text")
-    # Only hashes are compared over all rows; copies of a text count once.
-    keys = materialize(rows.select("key", "toxic").distinct(), "training-keys")
-    parts = [keys.where(F.col("toxic") == k).orderBy("key").limit(TRAINING_ROWS) for k in (0, 1)]
-    some = rows.join(F.broadcast(parts[0].unionAll(parts[1])), ["key", "toxic"]).distinct().toPandas()
+    some = rows.join(F.broadcast(training_keys(rows)), ["key", "toxic"]).distinct().toPandas()
     some = some.sort_values(["toxic", "key", "text"], ignore_index=True)
     labels, words = some["toxic"].to_numpy(dtype=np.int64), [t.lower().split() or [""] for t in some["text"]]
     network, spelled = Network(), [[WORDS.findall(w) for w in own] for own in words]
@@ -257,6 +275,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document; a third of the documents is held out from training."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     docs = read_table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    scorer = train_scorer(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    scorer = train_scorer(labelled_texts(docs.where(~F.col("held_out")), read_table(spark, folder, "labels")))
     return score_texts(docs, scorer).select("doc_id", "held_out", "score", "predicted")

@@ -22,14 +22,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.llm.blocks import in_blocks, write_blocks
 from tollbook.llm.joins import attach
 from tollbook.session import materialize, new_work_dir
 from tollbook.sources.tables import read_table
 
 #: Bytes of a payload in one chunk.
 CHUNK_BYTES = 1 << 20
-#: Records are written in blocks of about so many bytes, and files in so many blocks.
-BLOCK_BYTES, FILE_BLOCKS = 4 << 20, 16
 END = "\r\n\r\n"
 HTTP_HEAD = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8{END}"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -92,20 +91,6 @@ def framed(rows: DataFrame, written_at: dt.datetime) -> DataFrame:
     return rows.withColumn("_block", block).select(F.concat(head.cast("binary"), "_block").alias("value"))
 
 
-def in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Joins records to blocks of about ``BLOCK_BYTES``, so that a number of blocks bounds the size of a file."""
-    held, size = [], 0
-    for batch in batches:
-        for value in batch["value"]:
-            if held and size + len(value) > BLOCK_BYTES:
-                yield pd.DataFrame({"value": [END.encode().join(held)]})
-                held, size = [], 0
-            held.append(value)
-            size += len(value)
-    if held:
-        yield pd.DataFrame({"value": [END.encode().join(held)]})
-
-
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", smallest_revisit: int = 0, chunk_bytes: int = CHUNK_BYTES, written_at: dt.datetime | None = None) -> None:
     """Write one record for each row of ``pages`` to WARC files in ``folder``.
 
@@ -122,8 +107,11 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     stored = p.join(r, F.col("p.key").eqNullSafe(F.col("r.key")) & (F.col("p.digest") == F.col("r.digest")), "left_anti")
     with_id = lambda rows: rows.withColumn("record", F.uuid())
     rows = chunks(with_id(stored), chunk_bytes).unionByName(with_id(revisits).withColumns({"chunk_no": F.lit(1), "n_chunks": F.lit(1)}), allowMissingColumns=True)
-    blocks = framed(rows, written_at or dt.datetime.now(dt.timezone.utc)).mapInPandas(in_blocks, "value binary")
-    blocks.select(F.col("value").cast("string")).write.option("lineSep", END).option("maxRecordsPerFile", FILE_BLOCKS).text(folder)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from in_blocks((value for batch in batches for value in batch["value"]), END.encode())
+
+    write_blocks(framed(rows, written_at or dt.datetime.now(dt.timezone.utc)).mapInPandas(pack, "value binary"), END, folder)
 
 
 def parse(content: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
