@@ -182,6 +182,15 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(spark.createDataFrame([("abc",)], "text string"), {}).first()["lang_pred"] == "und"
 
 
+def test_documents_in_no_known_language_go(spark):
+    dice = random.Random(14)
+    known = [(i, words(dice, n), "xx") for i, n in enumerate((1, 3, 30, 300) * 5)]
+    odd = [(30, None, "xx"), (31, "", None), (32, "12 34", "xx"), (33, words(dice, 500, "стуфхцчш"), None)]
+    docs = spark.createDataFrame(known + odd, "doc_id long, text string, lang string").withColumn("score", F.lit("clash"))
+    kept = language.keep_known_languages(docs)
+    assert kept.columns == docs.drop("score").columns + ["score"] and {r["doc_id"] for r in kept.collect()} == set(range(20))
+
+
 def test_passages_with_few_edits_are_found(spark):
     dice = random.Random(6)
     items = [(i, words(dice, 40)) for i in range(20)] + [(20, None), (21, "short"), (22, "")]
@@ -205,7 +214,15 @@ def test_quotes_replaced_words_and_short_items_are_found(spark):
     bench = spark.createDataFrame([(0, item), (1, long), (2, "zig, zag"), (3, "zig")], "item_id long, text string")
     found = decontamination.find_items(docs, bench).collect()
     assert sorted((r["item_id"], r["edits"] > 0) for r in found) == [(0, True), (1, False), (2, False), (3, False), (3, False)]
-    assert sorted(r["text"] for r in decontamination.drop_contaminated(docs, bench).collect()) == sorted(texts[2:])
+    assert [r["text"] for r in decontamination.drop_contaminated(docs, bench).collect()] == [texts[3]]
+
+
+def test_everyday_language_drops_nothing(spark):
+    dice = random.Random(13)
+    texts = [f"{words(dice, 9)} yes {words(dice, 9)}" for _ in range(30)] + [f"{words(dice, 9)} {t}" for t in ("maybe", "maybe so", "no")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "yes"), (2, "maybe"), (None, "no")], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in decontamination.drop_contaminated(docs, bench).collect()) == list(range(30))
 
 
 def test_neighbours_equal_brute_force_on_small_data(spark):

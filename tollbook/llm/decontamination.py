@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.session import materialize
 from tollbook.sources.tables import read_table
 
 Q = 8
@@ -28,6 +29,8 @@ EDIT_RATE, PASSAGE_EDIT_RATE = 0.1, 0.06
 PASSAGE, PASSAGE_STEP = 60, 30
 #: Items below this length must occur without edits and as whole words.
 SHORT = 12
+#: An item in more than this share of the documents, and in some more, is everyday language.
+COMMON_SHARE, COMMON_EXTRA = 0.01, 10
 #: Characters of benchmark items that are looked for in one pass over the documents.
 PASS_CHARS = 4_000_000
 #: Document characters that are looked at together.
@@ -212,8 +215,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that contain or quote a benchmark item, whatever their ids.
 
-    Items shorter than 12 characters drop nothing, as they occur by chance.
+    Items that occur in more than 1 % of the distinct texts and 10 more are
+    everyday language and drop nothing.
     """
     keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = find_items(keyed, items, SHORT).select(F.col("doc_id").alias("_key")).distinct()
-    return docs.join(found, F.xxhash64("text") == F.col("_key"), "left_anti")
+    found = materialize(find_items(keyed, items).select("doc_id", "item_id").distinct(), "found-items")
+    most = COMMON_EXTRA + COMMON_SHARE * docs.count()
+    rare = found.groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= most)
+    dropped = found.join(rare, found["item_id"].eqNullSafe(rare["item_id"]), "left_semi").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(dropped, F.xxhash64("text") == F.col("_key"), "left_anti")

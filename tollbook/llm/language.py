@@ -27,8 +27,8 @@ SEED = 7
 #: Characters whose trigrams are counted at a time.
 CHUNK = 1_000_000
 UNDETERMINED = "und"
-#: Cosine below which a text is in no learned language, and characters from which on a text is long enough to tell.
-LEAST_SCORE, TELLING_CHARS = 0.1, 200
+#: Cosine below which a text is in no learned language.
+LEAST_SCORE = 0.1
 
 
 @cache
@@ -165,7 +165,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no letter or is in none of the languages that ``lang`` names."""
+    """``docs`` without those whose text has no letter or is in none of the languages that ``lang`` names.
+
+    The cosine of a text of n characters varies by about 1 / sqrt(n) by chance,
+    so a text goes only if its cosine is below ``LEAST_SCORE`` by more than that.
+    """
     prototypes = learn_prototypes(docs.where(~held_out()))
-    known = (F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= LEAST_SCORE) | (F.length("text") < TELLING_CHARS))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") + 1 / F.sqrt(F.greatest(F.length("text"), F.lit(1))) >= LEAST_SCORE)
     return identify(docs, prototypes).where(known).select(docs.columns)
