@@ -104,11 +104,13 @@ class FactStore:
         own rows: the partitions the batch touches are read from it and
         written, merged, into this store, which then holds exactly the
         rewritten partitions.  ``overlay`` gives the whole table after such a
-        merge.
+        merge.  A batch without rows changes nothing.
         """
         spark = self.spark
         # The batch is read several times below; cut its lineage once.
         batch = materialize(batch, "merge-batch")
+        if batch.isEmpty():
+            return spark.createDataFrame([], FACT_SCHEMA)
         batch_p = _with_partition_columns(batch)
         touched = batch_p.select(*PARTITION_COLUMNS).distinct()
         layered = base is not None and self.exists()
@@ -130,7 +132,7 @@ class FactStore:
             # Reading and overwriting the same partitions: stage first.
             source = new_work_dir(spark, "merge-staging")
             merged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(source)
-            merged = spark.read.parquet(source)
+            merged = spark.read.schema(STORE_SCHEMA).parquet(source)
         self._overwrite_partitions(merged)
         keys = batch.select("source_system", "model_id", "window_start", "window_end", "user_id").alias("k")
         touched_rows = _near(self._rows(), batch).join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
@@ -153,15 +155,18 @@ class FactStore:
     def remove(self, ids: DataFrame, base: DataFrame | None = None, instead: DataFrame | None = None) -> None:
         """Delete the rows whose ``id`` is in ``ids`` (with their source and
         window start), rewriting only the partitions that held them.  The rows
-        of ``instead``, which belong to the same partitions, take their place."""
+        of ``instead``, which belong to the same partitions, take their place.
+        Without such rows nothing changes."""
         spark = self.spark
+        if ids.isEmpty():
+            return
         doomed = _with_partition_columns(ids.select("id", "source_system", "window_start"))
         touched = doomed.select(*PARTITION_COLUMNS).distinct()
         if base is None:
             stored_all = self._rows()
         else:
             stored_all = _with_partition_columns(self.overlay(base) if self.exists() else base.select(*FACT_COLUMNS))
-        kept = stored_all.join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").join(doomed.select("id"), "id", "left_anti")
+        kept = _near(stored_all, ids).join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi").join(doomed.select("id"), "id", "left_anti")
         kept = kept.select(*FACT_COLUMNS, "window_date")
         if instead is not None:
             kept = kept.unionByName(_with_partition_columns(instead.select(*FACT_COLUMNS)))

@@ -26,31 +26,40 @@ def _not_json(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def parses(text: str | None) -> bool:
+def parses(text: str | None) -> bool | None:
     """True when ``text`` is one JSON document of any size, repeated names allowed, and nothing else."""
+    if text is None:
+        return None
     try:
         json.loads(text, parse_int=str, parse_float=str, parse_constant=_not_json)
-    except (TypeError, ValueError, RecursionError):
+    except (ValueError, RecursionError):
         return False
     return True
 
 
 def is_json(body: Column) -> Column:
-    """True when ``body`` is one valid JSON document.
+    """True when ``body`` is one valid JSON document, false for others and for NULL.
 
-    Spark's own parsers accept text after the document or refuse repeated
-    names and large bodies, so this check runs in Arrow batches.
+    Spark's parser stops at the end of the first document, so the body is
+    parsed as the first of two elements, and the second, a hash of the body,
+    must follow at once.  Bodies that fail here may still be valid, as Spark
+    refuses very deep or long ones; only these are parsed in Python.
     """
+    mark = F.xxhash64(body).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(","), mark, F.lit("]")), T.ArrayType(T.StringType()), strict)
+    accepted = F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == mark), F.lit(False))
 
     @F.pandas_udf("boolean")
     def check(texts: pd.Series) -> pd.Series:
-        return texts.map(parses).astype(bool)
+        return texts.map(parses).astype("boolean")
 
-    return check(body)
+    return body.isNotNull() & F.coalesce(check(F.when(~accepted, body)), F.lit(True))
 
 
 def first_char(body: Column) -> Column:
-    return F.substring(F.ltrim(body), 1, 1)
+    """The first character after the white space that JSON allows; '' if there is none."""
+    return F.substring(F.ltrim(body, F.lit(" \t\r\n")), 1, 1)
 
 
 def latest(payloads: DataFrame, keys: list[str], order: str = "seq") -> DataFrame:
@@ -342,7 +351,7 @@ def envelope_shape(body: Column) -> Column:
     env = F.from_json(body, ENVELOPE_SCHEMA)
     is_obj = first_char(body) == "{"
     return (
-        F.when(F.trim(F.coalesce(body, F.lit(""))) == "", F.lit(None))
+        F.when(first_char(F.coalesce(body, F.lit(""))) == "", F.lit(None))
         .when(~is_json(body), F.lit(None))
         .when(first_char(body) == "[", F.lit("array"))
         .when(is_obj & (F.coalesce(env["download_url"], F.lit("")) != ""), F.lit("download_url"))
