@@ -63,6 +63,14 @@ def split_conformed(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def conformed(records: DataFrame, order: str | list[str]) -> DataFrame:
+    """The latest valid record of each key and all rejected records, in canonical
+    columns and told apart by ``reasons``, which is empty for valid ones."""
+    valid, rejected = split_conformed(records)
+    latest = cast_canonical(last_write_wins(valid, order)).withColumn("reasons", F.array().cast("array<string>"))
+    return latest.unionByName(rejected.select(*CANONICAL_COLUMNS, "reasons"))
+
+
 def last_write_wins(records: DataFrame, order: str | list[str] = "seq", key=KEY) -> DataFrame:
     """One whole record per key: the one highest in ``order``.
 

@@ -15,8 +15,9 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.columns import MICROS_PER_DAY, add_micros, utc_day
@@ -107,56 +108,36 @@ def source_failures(payloads: DataFrame, as_of: dt.datetime, lag: dt.timedelta =
     return out
 
 
-def _union_rows(rows: dict[str, DataFrame], failed: set[str]) -> DataFrame:
-    """Valid records of the sources that did not fail, one per key.
-
-    Keys never span sources, so each source collapses its own repeats with
-    its own order before the union."""
-    frames = []
-    for s, df in rows.items():
-        if s in failed:
-            continue
-        valid, _rejected = merge_ops.split_conformed(df)
-        frames.append(merge_ops.cast_canonical(merge_ops.last_write_wins(valid, ORDER)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _outcomes(sent: DataFrame, failures: set[str]) -> DataFrame:
+def _outcomes(spark: SparkSession, sent: dict[str, int], failures: set[str]) -> DataFrame:
     """Per source: rows sent to the merge, whether it failed, and the cycle's exit status."""
-    tried = sent.sparkSession.createDataFrame([(s, s in failures) for s in SOURCES], "source_system string, failed boolean")
-    return tried.join(sent, "source_system", "left").select(
-        "source_system",
-        F.when(F.col("failed"), F.lit(0)).otherwise(F.coalesce(F.col("rows"), F.lit(0))).cast("bigint").alias("rows_written"),
-        "failed",
-        F.lit(2 if failures else 0).cast("int").alias("exit_status"),
-    )
+    rows = [(s, 0 if s in failures else sent[s], s in failures, 2 if failures else 0) for s in SOURCES]
+    return spark.createDataFrame(rows, "source_system string, rows_written bigint, failed boolean, exit_status int")
 
 
 def run_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG, store_dir: str | None = None) -> tuple[FactStore, DataFrame, DataFrame]:
     """Run one cycle: returns (store, outcomes, status rows).
 
     Failed sources are known from a small aggregate over their payloads
-    before the merge, so a failed source writes nothing.
+    before the merge, so a failed source writes nothing.  The rows of each
+    source are counted while the cycle's records are written.  Records that
+    break a rule are added, with their reasons, to a folder named like the
+    store plus '-rejected'.
     """
     use_utc(spark)
     payloads = cycle_payloads(spark, folder, as_of, lag)
     failures = {r["source_system"] for r in source_failures(payloads, as_of, lag).collect() if r["failed"]}
-    rows = cycle_rows(spark, folder, payloads, as_of, lag)
-    # Materialise the cycle's records once: the merge and the counts both read them.
-    batch = materialize(_union_rows(rows, set()), "cycle-batch")
-    sent = batch.groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
+    # Keys never span sources, so each source collapses its own repeats with its own order.
+    records = reduce(DataFrame.unionByName, [merge_ops.conformed(rows, ORDER) for rows in cycle_rows(spark, folder, payloads, as_of, lag).values()])
+    valid, sent = F.size("reasons") == 0, Observation("rows sent")
+    records = materialize(records.observe(sent, *[F.count_if(valid & (F.col("source_system") == s)).alias(s) for s in SOURCES]), "cycle-records")
     store = FactStore(spark, store_dir or new_work_dir(spark, "usage_facts"))
+    records.filter(~valid).write.mode("append").parquet(f"{store.path}-rejected")
     base = read_table(spark, folder, "usage_facts")
-    store.merge(batch.filter(~F.col("source_system").isin(list(failures))), as_of, base=base)
-    outcomes = _outcomes(sent, failures)
-    table = store.overlay(base)
-    status = monitoring.freshness_check(read_table(spark, folder, "source_registry"), table, as_of)
+    store.merge(merge_ops.cast_canonical(records.filter(valid & ~F.col("source_system").isin(list(failures)))), as_of, base=base)
+    status = monitoring.freshness_check(read_table(spark, folder, "source_registry"), store.overlay(base), as_of)
     status_dir = new_work_dir(spark, "watchdog_status")
     monitoring.replace_status_rows(read_table(spark, folder, "watchdog_status"), status).write.mode("overwrite").parquet(status_dir)
-    return store, outcomes, spark.read.parquet(status_dir)
+    return store, _outcomes(spark, sent.get, failures), spark.read.parquet(status_dir)
 
 
 def collection_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG, store_dir: str | None = None) -> DataFrame:
@@ -167,13 +148,8 @@ def collection_cycle(spark: SparkSession, folder: str, as_of: dt.datetime = DEFA
 
 
 def ingest_outcomes(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF, lag: dt.timedelta = DEFAULT_LAG) -> DataFrame:
-    """Per source of one cycle: rows sent to the merge, failure flag and the exit status."""
-    use_utc(spark)
-    payloads = cycle_payloads(spark, folder, as_of, lag)
-    failures = {r["source_system"] for r in source_failures(payloads, as_of, lag).collect() if r["failed"]}
-    rows = cycle_rows(spark, folder, payloads, as_of, lag)
-    sent = _union_rows(rows, set()).groupBy("source_system").agg(F.count(F.lit(1)).alias("rows"))
-    return _outcomes(sent, failures)
+    """Run one cycle and return, per source, rows sent to the merge, failure flag and the exit status."""
+    return run_cycle(spark, folder, as_of, lag)[1]
 
 
 # ---------------------------------------------------------------------------
@@ -186,19 +162,33 @@ class CustomSource:
     """A source that a team adds by two plain DataFrame transformations.
 
     ``records(payloads, start, end)`` picks the raw records of a time range from
-    the landed payloads; ``facts(records)`` turns them into canonical rows.  An
-    ``_order`` column among these says which of two rows of one key is newer.
+    the landed payloads, or reads them from elsewhere; ``facts(records)`` turns
+    them into canonical rows.  An ``_order`` column among these says which of
+    two rows of one key is newer.  What the source declares holds for all its
+    rows: their granularity and measurement basis, and no cache values unless
+    it ``reports_cache``.  A source without ``backfill`` cannot be asked for
+    the past, so only the last closed hour is read from it.
     """
 
     name: str
     records: Callable[[DataFrame, dt.datetime, dt.datetime], DataFrame]
     facts: Callable[[DataFrame], DataFrame]
+    granularity: str = "day"
+    measurement_basis: str = "exact"
+    reports_cache: bool = False
+    backfill: bool = True
 
 
 def run_custom_source(spark: SparkSession, folder: str, source: CustomSource, start: dt.datetime, end: dt.datetime, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:
     """Read a window, map it, validate it and merge it; returns written canonical rows."""
     use_utc(spark)
+    if not source.backfill:
+        start, end = cycle_window(run_time)
     rows = source.facts(source.records(read_table(spark, folder, "landed_payloads"), start, end))
+    declared = {"source_system": source.name, "granularity": source.granularity, "measurement_basis": source.measurement_basis}
+    rows = rows.withColumns({c: F.lit(v) for c, v in declared.items()})
+    if not source.reports_cache:
+        rows = rows.withColumns({c: F.lit(None).cast("bigint") for c in ("cached_read_tokens", "cached_write_tokens")})
     if ORDER not in rows.columns:
         rows = rows.withColumn(ORDER, F.lit(0))
     return merge_into_facts(spark, folder, rows, run_time, store_dir, order=ORDER).select(*CANONICAL_COLUMNS)
@@ -219,18 +209,13 @@ def _report_file_facts(records: DataFrame) -> DataFrame:
     inp = F.coalesce(r["total_tokens_prompted"], r["total_prompt_tokens"])
     out = F.coalesce(r["total_tokens_generated"], r["total_completion_tokens"])
     rows = records.filter(inp.isNotNull() & out.isNotNull()).select(
-        F.lit("report_files").alias("source_system"),
         F.lit("github").alias("provider"),
         F.coalesce(r["model"], r["model_name"], F.lit("unknown")).alias("model"),
         F.coalesce(r["model_id"], r["model_version"], r["model"], r["model_name"], F.lit("unknown")).alias("model_id"),
         utc_day("window_start").alias("window_start"),
         add_micros(utc_day("window_start"), MICROS_PER_DAY).alias("window_end"),
-        F.lit("day").alias("granularity"),
-        F.lit("provider_aggregate").alias("measurement_basis"),
         F.floor(inp + F.lit(0.5)).cast("bigint").alias("input_tokens"),
         F.floor(out + F.lit(0.5)).cast("bigint").alias("output_tokens"),
-        F.lit(None).cast("bigint").alias("cached_read_tokens"),
-        F.lit(None).cast("bigint").alias("cached_write_tokens"),
         F.lit(None).cast("decimal(12,6)").alias("cost_usd"),
         F.lit(None).cast("string").alias("user_id"),
         F.struct("seq", "pos").alias(ORDER),
@@ -240,7 +225,7 @@ def _report_file_facts(records: DataFrame) -> DataFrame:
 
 # An example user-defined source: the NDJSON report files, read directly
 # with reported totals only (no line estimates), as one team might add.
-REPORT_FILES_SOURCE = CustomSource("report_files", _report_file_lines, _report_file_facts)
+REPORT_FILES_SOURCE = CustomSource("report_files", _report_file_lines, _report_file_facts, measurement_basis="provider_aggregate")
 
 
 def custom_source(spark: SparkSession, folder: str, start: dt.datetime | None = None, end: dt.datetime | None = None, run_time: dt.datetime = DEFAULT_AS_OF, store_dir: str | None = None) -> DataFrame:

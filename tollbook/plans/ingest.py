@@ -387,7 +387,7 @@ PAYLOAD_QUARANTINE_SQL = """
 WITH p AS (
   SELECT payload_id, source_system, kind, http_status, body,
          try(json(body)) IS NOT NULL AND json_valid(body) AS parsable,
-         ltrim(body) AS lb
+         ltrim(body, chr(9) || chr(10) || chr(13) || ' ') AS lb
   FROM landed_payloads
 ), r AS (
   SELECT payload_id, source_system, kind,

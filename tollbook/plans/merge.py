@@ -98,8 +98,11 @@ REPLAY_MEASURES = ["row_count", "input_tokens", "output_tokens", "cached_read_to
 
 
 def _measures(table: DataFrame) -> DataFrame:
+    """The measures of a table and a fingerprint of its rows, which ignores their order and ``updated_at``."""
     d = "decimal(38,6)"
+    row = F.xxhash64(*[c for c in FACT_COLUMNS if c != "updated_at"])
     return table.agg(
+        F.sum(row.cast("decimal(20,0)")).alias("rows"),
         F.count(F.lit(1)).cast(d).alias("row_count"),
         F.sum("input_tokens").cast(d).alias("input_tokens"),
         F.sum("output_tokens").cast(d).alias("output_tokens"),
@@ -109,7 +112,7 @@ def _measures(table: DataFrame) -> DataFrame:
 
 
 def _unpivot(m: DataFrame, name: str) -> DataFrame:
-    return m.unpivot([], REPLAY_MEASURES, "measure", name)
+    return m.unpivot("rows", REPLAY_MEASURES, "measure", name).withColumnRenamed("rows", f"{name}_rows")
 
 
 def replay_tables(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_AS_OF, second_run_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
@@ -128,23 +131,25 @@ def replay_tables(spark: SparkSession, folder: str, run_time: dt.datetime = DEFA
 
 def audit_replay(spark: SparkSession, folder: str, run_time: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Table totals after one and after two merges of the same batch, per measure."""
-    once, twice = replay_tables(spark, folder, run_time)
+    return compare_tables(*replay_tables(spark, folder, run_time))
+
+
+def compare_tables(once: DataFrame, twice: DataFrame) -> DataFrame:
+    """Totals of both tables per measure, and whether they are equal.
+
+    The row counts are equal only if the rows are, apart from ``updated_at``:
+    a value that moved from one row to another leaves all totals as they were.
+    """
     a = _unpivot(_measures(once), "after_once")
     b = _unpivot(_measures(twice), "after_twice")
     return a.join(b, "measure").select(
         "measure",
         F.col("after_once").cast("decimal(38,6)").alias("after_once"),
         F.col("after_twice").cast("decimal(38,6)").alias("after_twice"),
-        F.col("after_once").eqNullSafe(F.col("after_twice")).alias("equal"),
+        (F.col("after_once").eqNullSafe(F.col("after_twice")) & ((F.col("measure") != "row_count") | F.col("after_once_rows").eqNullSafe(F.col("after_twice_rows")))).alias("equal"),
     )
 
 
-def replay_differences(once: DataFrame, twice: DataFrame) -> DataFrame:
-    """Rows of A and B that differ in any column but ``updated_at`` (empty when replay-safe)."""
-    cols = [c for c in FACT_COLUMNS if c != "updated_at"]
-    return once.select(*cols).exceptAll(twice.select(*cols)).unionByName(twice.select(*cols).exceptAll(once.select(*cols)))
-
-
 def off_grid_recent_rows(facts: DataFrame, source: str, since: dt.datetime) -> DataFrame:
     """Rows of ``source`` written at or after ``since`` whose start minute is not 0, 15, 30 or 45."""
     minute = F.pmod(F.floor(F.unix_micros("window_start") / F.lit(MICROS_PER_MINUTE)), F.lit(60))
