@@ -21,6 +21,8 @@ CASES = [
     (reports.usage_report_by_user, reports.USAGE_REPORT_BY_USER_SQL),
     (costs.cache_savings, costs.CACHE_SAVINGS_SQL),
     (costs.cost_spikes, costs.COST_SPIKES_SQL),
+    (costs.spend_statement, costs.SPEND_STATEMENT_SQL),
+    (costs.allocate_provider_cost, costs.ALLOCATE_PROVIDER_COST_SQL),
     (collection.collection_plan, collection.COLLECTION_PLAN_SQL),
     (collection.scrape_health, collection.SCRAPE_HEALTH_SQL),
     (reports.usage_summary, reports.USAGE_SUMMARY_SQL),

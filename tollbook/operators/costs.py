@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.functions.columns import utc_day
+from tollbook.operators.merge import collapse_repeated_keys
 from tollbook.operators.reports import _range_filter
 
 SUBSCRIPTION = "subscription"
+#: Sources whose cost is what a provider billed.
+BILLED = ["openai_api", "anthropic_api"]
 MONEY = "decimal(22,6)"
 
 
@@ -91,3 +95,54 @@ def subscription_proration(facts: DataFrame) -> DataFrame:
         F.sum("usage").cast(MONEY).alias("usage_cost_usd"),
         F.sum("tokens").alias("usage_tokens"),
     )
+
+
+def _day_costs(facts: DataFrame) -> DataFrame:
+    """One row per key of the facts, with the UTC day that its window starts on."""
+    return collapse_repeated_keys(facts).select("source_system", "provider", "model_id", F.to_date(utc_day("window_start")).alias("day"), "cost_usd")
+
+
+def spend_statement(facts: DataFrame) -> DataFrame:
+    """What was spent per month and provider, by who stated it.
+
+    Gateway rows of a day and model that a provider billed are ``covered``:
+    the bill contains them, so their cost stands apart from the total.
+    Repeated keys count once.
+    """
+    rows = _day_costs(facts)
+    source = F.col("source_system")
+    # One row per day and model, however many facts there are.
+    billed = rows.filter(source.isin(BILLED) & F.col("cost_usd").isNotNull()).select("day", "model_id").distinct().withColumn("covered", F.lit(True))
+    rows = rows.join(billed, ["day", "model_id"], "left")
+    part = (
+        F.when(source.isin(BILLED), "reported_usd")
+        .when(source == "litellm", F.when(F.col("covered"), "covered_usd").otherwise("gateway_usd"))
+        .when(source == SUBSCRIPTION, "subscription_usd")
+        .otherwise("other_usd")
+    )
+    spent = ["reported_usd", "gateway_usd", "subscription_usd", "other_usd"]
+    total = lambda parts: F.coalesce(F.sum(F.when(F.col("part").isin(parts), F.col("cost_usd"))), F.lit(0)).cast(MONEY)
+    months = rows.withColumn("part", part).groupBy(F.trunc("day", "month").alias("month"), "provider")
+    sums = months.agg(*[total([name]).alias(name) for name in spent], total(spent).alias("total_usd"), total(["covered_usd"]).alias("covered_usd"))
+    return sums.orderBy("month", F.desc("total_usd"))
+
+
+def allocate_bills(facts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The providers' bills per day and model, shared among users by their tokens.
+
+    ``tokens`` has one row per ``day``, ``model_id`` and ``user``.  Shares are
+    cut to six places; the user with most tokens, the first by name among
+    equals, gets what the others leave.  A bill without users stays whole in
+    one row without a user.
+    """
+    bills = _day_costs(facts).filter(F.col("source_system").isin(BILLED)).groupBy("day", "model_id").agg(F.sum("cost_usd").cast(MONEY).alias("billed_usd"))
+    used = tokens.filter("tokens > 0")
+    keys = ["day", "model_id"]
+    whole = used.groupBy(*keys).agg(F.sum("tokens").alias("all_tokens"), F.min(F.struct(-F.col("tokens"), "user")).getField("user").alias("largest"))
+    shares = bills.filter("billed_usd <> 0").join(whole, keys, "left").join(used, keys, "left")
+    # In whole millionths, so that nothing is rounded.
+    shares = shares.withColumn("share", F.expr("(CAST(billed_usd * 1000000 AS DECIMAL(18, 0)) * CAST(tokens AS DECIMAL(19, 0))) DIV CAST(all_tokens AS DECIMAL(19, 0))"))
+    given = shares.groupBy(*keys).agg(F.sum("share").alias("given"))
+    rest = F.when(F.col("user").eqNullSafe(F.col("largest")), F.col("billed_usd") * 1_000_000 - F.coalesce("given", F.lit(0))).otherwise(0)
+    allocated = (F.coalesce("share", F.lit(0)) + rest).cast("decimal(22,0)") * F.lit("0.000001").cast("decimal(7,6)")
+    return shares.join(given, keys).select(*keys, "user", F.coalesce("tokens", F.lit(0)).alias("tokens"), "billed_usd", allocated.cast(MONEY).alias("allocated_usd"))

@@ -116,10 +116,13 @@ def openai_usage_rows(payloads: DataFrame) -> DataFrame:
     """First-provider daily facts with reported cost; a record without a model finds no cost."""
     answers = pl.latest_reports(payloads, "openai_api", ["usage_buckets", "cost_buckets"])
     recs = pl.usage_bucket_records(answers)
-    costs = pl.reported_costs(answers)
-    joined = _with_reported_cost(recs, costs)
+    return openai_facts(_with_reported_cost(recs, pl.reported_costs(answers)))
+
+
+def openai_facts(records: DataFrame) -> DataFrame:
+    """Canonical rows of first-provider usage records with their ``reported_cost``; idle ones are dropped."""
     order = F.struct(F.col("seq"), F.col("bpos"), F.col("rpos"))
-    rows = joined.filter((F.col("input_tokens") != 0) | (F.col("output_tokens") != 0)).select(
+    return records.filter((F.col("input_tokens") != 0) | (F.col("output_tokens") != 0)).select(
         F.lit("openai_api").alias("source_system"),
         F.lit("openai").alias("provider"),
         F.col("model"),
@@ -136,17 +139,19 @@ def openai_usage_rows(payloads: DataFrame) -> DataFrame:
         F.col("identity").alias("user_id"),
         order.alias(ORDER),
     )
-    return rows
 
 
 def anthropic_usage_rows(payloads: DataFrame) -> DataFrame:
     """Second-provider daily facts with cache reads and writes and reported cost."""
     answers = pl.latest_reports(payloads, "anthropic_api", ["cache_usage_buckets", "cost_buckets"])
     recs = pl.cache_usage_bucket_records(answers)
-    costs = pl.reported_costs(answers)
-    joined = _with_reported_cost(recs, costs)
+    return anthropic_facts(_with_reported_cost(recs, pl.reported_costs(answers)))
+
+
+def anthropic_facts(records: DataFrame) -> DataFrame:
+    """Canonical rows of second-provider usage records with their ``reported_cost``; idle ones are dropped."""
     order = F.struct(F.col("seq"), F.col("bpos"), F.col("rpos"))
-    return joined.filter((F.col("input_tokens") != 0) | (F.col("output_tokens") != 0)).select(
+    return records.filter((F.col("input_tokens") != 0) | (F.col("output_tokens") != 0)).select(
         F.lit("anthropic_api").alias("source_system"),
         F.lit("anthropic").alias("provider"),
         F.col("model"),
@@ -262,8 +267,8 @@ def placed_manual_records(payloads: DataFrame) -> DataFrame:
     return recs.withColumn("record_time", date_ts).withColumn("reject", reject)
 
 
-def manual_rows(payloads: DataFrame, placed: DataFrame | None = None) -> DataFrame:
-    """Canonical records of the placeable manual upload records."""
+def manual_rows(payloads: DataFrame, placed: DataFrame | None = None, *more: str) -> DataFrame:
+    """Canonical records of the placeable manual upload records; ``more`` names further columns of ``placed`` to keep."""
     recs = (placed if placed is not None else placed_manual_records(payloads)).filter(F.col("reject").isNull())
     f = F.col("f")
     gran = F.coalesce(F.nullif(F.lower(F.trim(f["granularity"])), F.lit("")), F.lit("day"))
@@ -294,6 +299,7 @@ def manual_rows(payloads: DataFrame, placed: DataFrame | None = None) -> DataFra
         F.coalesce(first_non_empty(f["user_id"]), F.col("identity")).alias("user_id"),
         F.struct(F.col("seq"), F.col("record_no")).alias(ORDER),
         F.col("record_time"),
+        *more,
     )
 
 
@@ -359,14 +365,14 @@ def ingest_subscriptions(spark: SparkSession, folder: str, window_end: dt.dateti
 # ---------------------------------------------------------------------------
 
 
-def quarantine_reasons(payloads: DataFrame) -> DataFrame:
-    """Every payload that yields no usable records, with the first reason."""
+def quarantine_reason() -> Column:
+    """The first reason why a payload yields no usable records, NULL for a usable one."""
     body = F.col("body")
     status = F.col("http_status")
     kind = F.col("kind")
     parsable = pl.is_json(body)
     mv_status = F.from_json(body, pl.METRIC_VECTOR_SCHEMA)["status"]
-    reason = (
+    return (
         F.when(status == 404, F.lit("not_found"))
         .when(status.isNotNull() & (status != 200), F.lit("http_error"))
         .when(~kind.isin("daily_report_ndjson", "manual_csv") & ~parsable, F.lit("unparsable"))
@@ -374,7 +380,11 @@ def quarantine_reasons(payloads: DataFrame) -> DataFrame:
         .when((kind == "daily_report") & (pl.envelope_shape(body) == "unknown"), F.lit("unknown_shape"))
         .when((kind == "manual_json") & (pl.first_char(body) != "["), F.lit("not_array"))
     )
-    return payloads.select("payload_id", "source_system", "kind", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def quarantine_reasons(payloads: DataFrame) -> DataFrame:
+    """Every payload that yields no usable records, with the first reason."""
+    return payloads.select("payload_id", "source_system", "kind", quarantine_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
