@@ -278,6 +278,25 @@ def test_pages_may_leave_out_the_tags_of_their_head(start):
     assert main_text.blocks_of(f"<html>{start}Bare text.<p>Two.</html>")[0] == ["Bare text.", "Two."]
 
 
+PROSE = "<h1>Of rivers</h1><p>" + "Water runs down the long hill and into the sea below. " * 6 + "</p><p>It never comes back the same way.</p>"
+KEPT = "Of rivers\n" + ("Water runs down the long hill and into the sea below. " * 6).strip() + "\nIt never comes back the same way."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f'<body><form id="aspnetForm" action="/"><div class="topmenu"><a href="/">Home</a></div><div>{PROSE}</div><form class="search"><label>Find it</label></form></form></body>', KEPT),
+    (f'<body><article>{PROSE}</article><ol class="commentlist"><li><p>I like this text about rivers a lot.</p></li></ol></body>', KEPT),
+    (f'<body><div class="rightcol"><h4>Also read</h4><p>Ten hills you must see.</p></div><main>{PROSE}</main></body>', KEPT),
+    ('<body><form class="login"><label>User name</label><p>Forgot your password?</p><button>Go</button></form></body>', ""),
+])
+def test_forms_around_pages_and_compound_names(page, text):
+    assert main_text.main_text(page, main_text.trained_field()) == text
+
+
+def test_deep_pages_take_linear_time():
+    texts, features = main_text.blocks_of("<div>" * 30_000 + "deep" + "<p>x<b>y" * 30_000)
+    assert len(texts) == len(features) == 30_001 and texts[0] == "deep"
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for made in (near_duplicates.near_duplicate_groups(none), mixing.mix_sources(none), sharding.assign_shards(none, "doc_id"), token_counts.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))):

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
@@ -38,7 +39,7 @@ NAMES = {
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pagination pager tabs toolbar skip toc",
     "top": "header masthead banner topbar branding logo",
     "bottom": "footer foot colophon copyright legal bottom imprint",
-    "side": "sidebar side aside rail widget widgets related recommended popular trending tags tagcloud archive teaser more",
+    "side": "sidebar side leftcol rightcol leftcolumn rightcolumn aside rail widget widgets related recommended popular trending tags tagcloud archive teaser more",
     "notice": "cookie cookies consent notice notification alert gdpr popup modal overlay message warning subscribe newsletter signup paywall",
     "advert": "ad ads advert advertisement adsense sponsor sponsored promo promotion promoted banner commercial",
     "share": "share sharing social follow tweet facebook twitter",
@@ -47,6 +48,8 @@ NAMES = {
     "article": "article content post entry story text body main maincontent hentry prose page",
 }
 KINDS = {word: kind for kind, words in NAMES.items() for word in words.split()}
+#: Letters that a word of the list above needs to be recognised at either end of a compound such as "commentlist".
+COMPOUND = 5
 AROUND = "nav header footer aside form article main section h1 h2 h3 h4 h5 h6 p li table figure figcaption blockquote pre address button dialog fieldset div".split()
 FEATURES = ["always", *(f"in {t}" for t in AROUND), *(f"named {k}" for k in NAMES), "boilerplate inside article", "few words", "some words", "many words", "mostly links", "some links", "ends a sentence", "copyright sign", "first block", "last block"]
 PLACE = {name: i for i, name in enumerate(FEATURES)}
@@ -58,37 +61,68 @@ EPOCHS, RATE, DECAY = 60, 0.1, 0.001
 SEED = 5
 
 
+@cache
+def kind_of(word: str) -> str | None:
+    """What a word of a class, id or role says; in a compound the longest known word at its start or end counts."""
+    parts = [part for i in range(COMPOUND, len(word)) for part in (word[:i], word[-i:]) if part in KINDS]
+    return KINDS.get(word) or (KINDS[max(parts, key=len)] if parts else None)
+
+
 class Blocks(HTMLParser):
-    """Collects ``(text, features)`` of the leaf blocks of a page."""
+    """Collects the texts of the leaf blocks of a page and what is around them.
+
+    An open element is kept with all that it and the elements around it say.
+    Forms are kept by number, as only the whole page tells whether a form is a
+    part of it or the frame around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset[str]]] = []
+        self.open: list[tuple[str, frozenset]] = []
+        self.count: Counter[str] = Counter()
         self.unseen = 0
-        self.found: list[tuple[str, list[int]]] = []
+        self.forms: list[set[str]] = []
+        self.found: list[tuple[str, set]] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = set().union(*(names for _, names in self.open)) if self.open else set()
+            around = set(self.open[-1][1]) if self.open else set()
             words, linked = text.count(" ") + 1, self.linked / len(text)
             around |= {"always", "few words" if words < 6 else "some words" if words < 25 else "many words"}
             around |= {"mostly links"} if linked > 0.6 else {"some links"} if linked > 0.2 else set()
             around |= {"ends a sentence"} if text[-1] in ".!?:;\"'”»…。" else set()
             around |= {"copyright sign"} if "©" in text else set()
+            self.found.append((text, around))
+        self.parts, self.linked = [], 0
+
+    def features(self) -> Iterator[list[int]]:
+        """The places of each block's features.
+
+        A form with prose and more than half of the page's text is the frame
+        around the page and says nothing about what is in it.
+        """
+        inside, prose = Counter(), set()
+        for text, around in self.found:
+            inside.update({x: len(text) for x in around if isinstance(x, int)})
+            prose |= around if not around.isdisjoint(("in article", "in main", "many words")) else set()
+        half = sum(len(text) for text, _ in self.found) / 2
+        for _, around in self.found:
+            forms = {x for x in around if isinstance(x, int)}
+            around = (around - forms).union(*(self.forms[x] for x in forms if x not in prose or inside[x] <= half))
             if ("in article" in around or "in main" in around) and not around.isdisjoint(REJECTED):
                 around.add("boilerplate inside article")
-            self.found.append((text, [PLACE[x] for x in around]))
-        self.parts, self.linked = [], 0
+            yield [PLACE[x] for x in around]
 
     def leave(self, tag: str) -> None:
         """Close the innermost open ``tag`` and all that is open inside it."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.unseen -= sum(t in UNSEEN for t, _ in self.open[i:])
-                del self.open[i:]
+        while self.count[tag]:
+            closed, _ = self.open.pop()
+            self.count[closed] -= 1
+            self.unseen -= closed in UNSEEN
+            if closed == tag:
                 return
 
     def end_head(self) -> None:
@@ -104,9 +138,9 @@ class Blocks(HTMLParser):
         if tag in VOID:
             self.parts.append(" " if tag == "br" else "")
             return
-        if tag in NEVER_IN_P and any(t == "p" for t, _ in self.open):
+        if tag in NEVER_IN_P:
             self.leave("p")
-        for ended in ENDED_BY.get(tag, ()):
+        for ended in (t for t in ENDED_BY.get(tag, ()) if self.count[t]):
             for open_tag, _ in reversed(self.open):
                 if open_tag == ended:
                     self.leave(ended)
@@ -115,8 +149,12 @@ class Blocks(HTMLParser):
         names = {f"in {tag}"} if f"in {tag}" in PLACE else set()
         for name, value in attrs:
             if name in ("class", "id", "role") and value and tag not in ("body", "html"):
-                names |= {f"named {KINDS[w]}" for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()) if w in KINDS}
-        self.open.append((tag, frozenset(names)))
+                names |= {f"named {kind_of(w)}" for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()) if kind_of(w)}
+        if tag == "form":
+            self.forms.append(names)
+            names = {len(self.forms) - 1}
+        self.open.append((tag, self.open[-1][1] | names if self.open else frozenset(names)))
+        self.count[tag] += 1
         self.unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -134,7 +172,7 @@ class Blocks(HTMLParser):
             self.end_head()
         if not self.unseen:
             self.parts.append(data)
-            if any(t == "a" for t, _ in self.open):
+            if self.count["a"]:
                 self.linked += len(data.strip())
 
 
@@ -145,7 +183,7 @@ def blocks_of(html: str | None) -> tuple[list[str], np.ndarray]:
     parser.close()
     parser.end_block()
     features = np.zeros((len(parser.found), len(FEATURES)))
-    for i, (_, places) in enumerate(parser.found):
+    for i, places in enumerate(parser.features()):
         features[i, places] = 1
     if len(features):
         features[0, PLACE["first block"]] = features[-1, PLACE["last block"]] = 1
