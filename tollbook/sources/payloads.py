@@ -26,13 +26,11 @@ def _not_json(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def parses(text: str | None) -> bool | None:
+def parses(text: str | None) -> bool:
     """True when ``text`` is one JSON document of any size, repeated names allowed, and nothing else."""
-    if text is None:
-        return None
     try:
         json.loads(text, parse_int=str, parse_float=str, parse_constant=_not_json)
-    except (ValueError, RecursionError):
+    except (TypeError, ValueError, RecursionError):
         return False
     return True
 
@@ -52,7 +50,7 @@ def is_json(body: Column) -> Column:
 
     @F.pandas_udf("boolean")
     def check(texts: pd.Series) -> pd.Series:
-        return texts.map(parses).astype("boolean")
+        return texts.map(parses, na_action="ignore").astype("boolean")
 
     return body.isNotNull() & F.coalesce(check(F.when(~accepted, body)), F.lit(True))
 
