@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from tollbook.plans import cycle, gateway, ingest, merge
+from tollbook.plans import cycle, gateway, ingest, merge, rebuild
+from tollbook.sources.tables import read_table
 from tollbook.schema import CACHED_METRIC, CANONICAL_COLUMNS, FACT_SCHEMA, INPUT_METRIC, OUTPUT_METRIC
 
 UTC = dt.timezone.utc
@@ -143,6 +144,27 @@ def test_a_source_without_answers_fails_alone(spark, folder):
     assert rows_of(outcomes, "source_system", "rows_written", "failed", "exit_status") == sorted((s, 2 if s == "subscription" else 0, s in failed, 2) for s in cycle.SOURCES)
 
 
+def test_a_lost_table_is_rebuilt_from_raw_inputs(spark, folder, tmp_path):
+    made = rebuild.rebuild_usage_facts(spark, folder, store_dir=f"{tmp_path}/facts")
+    day = (31, 0, 0)
+    assert rows_of(made, *USAGE) == sorted([
+        *GATEWAY_HOUR, *SUBSCRIPTIONS,
+        ("openai", "gpt-4o", "gpt-4o-x", (31, 22, 0), 40, 0, None, "0.000040", None),
+        ("p", "Pro plan", "subscription:pro", (-15, 0, 0), None, None, None, "20.000000", None),
+        ("p", "team", "subscription:team", (1, 0, 0), None, None, None, "5.000000", None),
+        ("openai", "gpt-4o", "gpt-4o", day, 100, 20, None, "0.500000", None),
+        ("anthropic", "claude", "claude", day, 20, 7, 5, None, None),
+        ("github", "m", "github-copilot-org-daily", day, 180, 150, None, None, None),
+        ("unknown", "m", "m", day, 5, 0, None, None, None),
+        ("unknown", "m", "m", (30, 0, 0), 9, 0, None, None, None),
+    ], key=str)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/facts-rejected"), "model", "reasons") == [("bad", ["bad_granularity"])]
+    # Without the gateway's answers, its counters fill every hour.
+    landed, *others = (read_table(spark, folder, t) for t in ("landed_payloads", "counter_samples", "plans", "price_list"))
+    filled = rebuild.rebuilt_records(landed.filter("kind <> 'metric_vector'"), *others).filter("source_system = 'litellm'")
+    assert rows_of(filled, *USAGE, "granularity") == [("openai", "gpt-4o", "gpt-4o-20240806", (31, 23, 0), 80, 5, None, "0.000130", None, "hour")]
+
+
 def test_replays_are_compared_row_by_row(spark):
     once = spark.createDataFrame(STORED, FACT_SCHEMA)
     touched = once.withColumn("updated_at", F.lit(NOW))

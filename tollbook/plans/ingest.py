@@ -328,11 +328,12 @@ def manual_import_rejects(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_WINDOW_END = dt.datetime(2026, 6, 1, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def subscription_rows(plans: DataFrame, window_end: dt.datetime = DEFAULT_WINDOW_END, now: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def subscription_rows(plans: DataFrame, window_end: dt.datetime | Column = DEFAULT_WINDOW_END, now: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One flat-fee fact per enabled plan with a positive fee, for the billing
     period holding ``window_end``; periods starting after ``now`` give nothing."""
     active = plans.filter(F.col("enabled") & (F.col("monthly_cost_usd") > 0))
-    start, end = billing_period(F.lit(window_end).cast("timestamp"), F.col("billing_day"))
+    reference = window_end if isinstance(window_end, Column) else F.lit(window_end)
+    start, end = billing_period(reference.cast("timestamp"), F.col("billing_day"))
     rows = active.select(
         F.lit("subscription").alias("source_system"),
         F.col("provider"),
