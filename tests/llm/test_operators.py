@@ -40,7 +40,10 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))) if own else frozenset()
 
 
-def test_near_duplicate_groups_equal_brute_force(docs):
+@pytest.mark.parametrize(("part", "frequent"), [(2000, 15), (2, 3)])
+def test_near_duplicate_groups_equal_brute_force(docs, monkeypatch, part, frequent):
+    monkeypatch.setattr(near_duplicates, "MEETING_PART", part)
+    monkeypatch.setattr(near_duplicates, "FREQUENT", frequent)
     rows = [(r["doc_id"], shingles(r["text"])) for r in docs.collect()]
     group = list(range(len(rows)))
     for i, (_, x) in enumerate(rows):
@@ -162,7 +165,9 @@ def test_mix_meets_its_targets(docs):
     assert mixing.capped_targets([10, 100, 0], [3, 1, 2]) == [30.0, 80.0, 0.0]
 
 
-def test_small_sources_meet_their_targets_beside_large_ones(spark):
+@pytest.mark.parametrize("bundle", [1000, 3])
+def test_small_sources_meet_their_targets_beside_large_ones(spark, monkeypatch, bundle):
+    monkeypatch.setattr(mixing, "BUNDLE", bundle)
     large = spark.range(200).selectExpr("id AS doc_id", "'large' AS source", "repeat('w ', 50000) AS text")
     small = spark.range(40).selectExpr("IF(id < 9, null, id % 20) AS doc_id", "'small' AS source", "concat(id, repeat(' w', 9)) AS text")
     rows = mixing.mix_sources(large.union(small), shard_rows=20).collect()

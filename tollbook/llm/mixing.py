@@ -3,8 +3,9 @@
 The words of the mix are given to the sources one at a time, each to the source
 with the highest quotient of its target by 1, 3, 5, ...  A source gives all its
 documents as often as its number of words allows; the words that are left are
-given to its shards by the same quotients.  A shard then supplies its number of
-words from a seeded place in a seeded order of its documents.
+given by the same quotients to bundles of its shards, and from these to the
+shards.  A shard then supplies its number of words from a seeded place in a
+seeded order of its documents.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 #: Documents of a source in one of its shards, about.
 SHARD_ROWS = 1000
+#: Shards of a source that share out words in one task.
+BUNDLE = 1000
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 20_260_601
 
@@ -75,6 +78,17 @@ def counted(docs: DataFrame, columns: list[str], seed: int) -> DataFrame:
     )
 
 
+def dealt(parts: DataFrame, within: list[str], by: str) -> DataFrame:
+    """``parts`` with the ``rest`` of their group shared out among them by ``held``, in the order of ``by``."""
+
+    def deal(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(by)
+        held = group["held"].tolist()
+        return group.assign(rest=apportion(held, int(group["rest"].iloc[0]), held))
+
+    return parts.groupBy(*within).applyInPandas(deal, parts.schema)
+
+
 def taken_words(docs: DataFrame, columns: list[str], seed: int, shard_rows: int) -> DataFrame:
     """Each row's ``columns`` as ``doc``, with the columns that ``mix_sources`` describes."""
     spark, whole = docs.sparkSession, "text" in columns
@@ -86,26 +100,26 @@ def taken_words(docs: DataFrame, columns: list[str], seed: int, shard_rows: int)
     sizes = [r["size"] for r in sources]
     targets = capped_targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))])
     quotas = apportion(targets, sum(sizes), [MOST_REPEATS * size for size in sizes])
-    shards = [math.ceil(r["n"] / shard_rows) for r in sources]
-    table = pd.DataFrame({"origin": [r["origin"] for r in sources], "source_size": sizes, "target": targets, "quota": quotas, "shards": shards})
-    per_source = F.broadcast(spark.createDataFrame(table, "origin string, source_size long, target double, quota long, shards long"))
+    table = pd.DataFrame({
+        "origin": [r["origin"] for r in sources], "source_size": sizes, "target": targets,
+        "rounds": [quota // max(size, 1) for quota, size in zip(quotas, sizes)],
+        "rest": [quota % max(size, 1) for quota, size in zip(quotas, sizes)],
+        "shards": [math.ceil(r["n"] / shard_rows) for r in sources],
+    })
+    per_source = F.broadcast(spark.createDataFrame(table, "origin string, source_size long, target double, rounds long, rest long, shards long"))
 
     def sharded(rows: DataFrame) -> DataFrame:
         return rows.join(per_source, "origin").withColumn("shard", F.expr("pmod(xxhash64(order), shards)"))
 
-    def share(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("shard")
-        sizes, quota = group["shard_size"].tolist(), int(group["quota"].iloc[0])
-        rounds, left = divmod(quota, max(sum(sizes), 1))
-        return group.assign(rounds=rounds, rest=apportion(sizes, left, sizes))[["origin", "shard", "shard_size", "rounds", "rest"]]
-
-    groups = sharded(rows).groupBy("origin", "shard", "quota").agg(F.sum("size").alias("shard_size"))
-    supplies = groups.groupBy("origin").applyInPandas(share, "origin string, shard long, shard_size long, rounds long, rest long")
+    shards = sharded(rows).groupBy("origin", "shard", "rest").agg(F.sum("size").alias("held")).withColumn("bundle", F.expr(f"shard div {BUNDLE}"))
+    bundles = dealt(shards.groupBy("origin", "bundle", "rest").agg(F.sum("held").alias("held")), ["origin"], "bundle")
+    shards = shards.drop("rest").join(bundles.drop("held"), ["origin", "bundle"])
+    supplies = dealt(shards, ["origin", "bundle"], "shard").selectExpr("origin", "shard", "held AS shard_size", "rest")
     # A shard's words lie on a circle; after the whole rounds, the mix takes the arc [first, first + rest).
     supplies = supplies.withColumn("first", F.pmod(F.xxhash64(F.lit(seed), "origin", "shard"), F.expr("greatest(shard_size, 1)")))
 
     before = Window.partitionBy("origin", "shard").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sharded(counted(docs, columns, seed) if whole else rows)
+    placed = sharded(counted(docs, columns, seed) if whole else rows).drop("rest")
     placed = placed.withColumn("begin", F.coalesce(F.sum("size").over(before), F.lit(0))).join(supplies, ["origin", "shard"])
     placed = placed.selectExpr(
         "doc", "size", "source_size", "target", "rounds", "begin", "first",

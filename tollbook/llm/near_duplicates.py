@@ -17,6 +17,7 @@ a subset and are not yet connected are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +45,10 @@ SINGLE_COST = 6
 COST_BLOCKS, COST_SALTS = 16, 32
 #: Classes in a part of a large meeting, about, and pairs that are compared at a time.
 MEETING_PART, PAIRS_TOGETHER = 2000, 300_000
+#: Shingles whose keys meet in one task, and classes that one task compares, about.
+SHINGLES_TOGETHER, CLASSES_TOGETHER = 3_000_000, 50_000
+#: Documents, about, in which frequent keys are looked for, and how many of them must share such a key.
+SAMPLED, FREQUENT = 5000, 15
 
 
 def fingerprint(tokens: np.ndarray) -> int:
@@ -143,32 +148,59 @@ def segment_costs(docs: DataFrame) -> np.ndarray:
     return np.minimum(16 * np.log2(1 + counts / max(counts.mean(), 1)), 255 - SINGLE_COST).astype(np.uint8)
 
 
-def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
+def tasks_for(spark: SparkSession, rows: int, together: int) -> int:
+    """How many tasks share ``rows`` so that each has about ``together`` at most."""
+    return max(16, int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / together))
+
+
+def keys_of(texts: list[str | None], costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The index keys of all different sets of some texts, and the class that each key is from."""
+    keys, own = [np.empty(0, dtype=np.uint64)], {}
+    for tokens in shingle_sets(texts):
+        if len(tokens) and (name := fingerprint(tokens)) not in own:
+            keys.append(subset_keys(tokens, costs))
+            own[name] = len(keys[-1])
+    return np.concatenate(keys), np.repeat(np.array(list(own), dtype=np.int64), np.array(list(own.values()), dtype=np.int64))
+
+
+def frequent_keys(docs: DataFrame, costs: np.ndarray, rows: int) -> np.ndarray:
+    """Keys that many documents share, judged by a sample; they steer where classes meet and never the result."""
+
+    def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            key, owner = keys_of(list(batch["text"]), costs)
+            yield pd.DataFrame({"key": key.view(np.int64), "class": owner})
+
+    keys = docs.select("text").sample(min(1.0, SAMPLED / max(rows, 1)), seed=1).mapInPandas(index, "key long, class long")
+    frequent = keys.distinct().groupBy("key").count().where(F.col("count") >= FREQUENT).select("key").toPandas()
+    return np.sort(frequent["key"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
+def shared_subsets(docs: DataFrame, rows: int, shingles: int) -> DataFrame:
     """Classes that meet in the index: ``meeting``, ``class`` and ``weight``.
 
     Meetings of the same classes are one, and ``weight`` says how many they were.
+    The classes of a frequent key are dealt over all tasks, and its meeting is
+    one of its own.  ``rows`` and ``shingles`` are the totals of ``docs``.
     """
-    costs = docs.sparkSession.sparkContext.broadcast(segment_costs(docs))
+    spark = docs.sparkSession
+    partitions = tasks_for(spark, shingles, SHINGLES_TOGETHER)
+    costs = spark.sparkContext.broadcast(segment_costs(docs))
+    frequent = spark.sparkContext.broadcast(frequent_keys(docs, costs.value, rows))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 2000):
-                keys, own, known = [], [], set()
-                for tokens in shingle_sets(list(batch["text"].iloc[begin : begin + 2000])):
-                    if len(tokens) and (name := fingerprint(tokens)) not in known:
-                        known.add(name)
-                        keys.append(subset_keys(tokens, costs.value))
-                        own.append(name)
-                if not keys:
+                key, owner = keys_of(list(batch["text"].iloc[begin : begin + 2000]), costs.value)
+                if not len(key):
                     continue
-                owner = np.repeat(np.array(own, dtype=np.int64), [len(k) for k in keys])
-                key = np.concatenate(keys)
-                part = (mix64(key) % np.uint64(partitions)).astype(np.int64)
+                spread = np.where(np.isin(key, frequent.value), owner.view(np.uint64), np.uint64(0))
+                part = (mix64(key ^ spread) % np.uint64(partitions)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                ends = np.cumsum(np.bincount(part, minlength=partitions))
-                key, owner = key[order], owner[order]
-                filled = [(p, a, b) for p, (a, b) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())) if b > a]
-                yield pd.DataFrame({"part": [p for p, _, _ in filled], "keys": [key[a:b].tobytes() for _, a, b in filled], "owners": [owner[a:b].tobytes() for _, a, b in filled]})
+                part, key, owner = part[order], key[order], owner[order]
+                ends = [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+                filled = list(zip([0, *ends[:-1]], ends))
+                yield pd.DataFrame({"part": part[[a for a, _ in filled]], "keys": [key[a:b].tobytes() for a, b in filled], "owners": [owner[a:b].tobytes() for a, b in filled]})
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         key = np.frombuffer(b"".join(group["keys"]), dtype=np.uint64)
@@ -176,7 +208,7 @@ def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
         order = np.argsort(key, kind="stable")
         key = key[order]
         same = np.concatenate([key[1:] == key[:-1], [False]])
-        shared = same | np.concatenate([[False], same[:-1]])
+        shared = same | np.concatenate([[False], same[:-1]]) | np.isin(key, frequent.value)
         key, owner = key[shared], owner[order][shared]
         order = np.lexsort((owner, key))
         key, owner = key[order], owner[order]
@@ -185,17 +217,20 @@ def shared_subsets(docs: DataFrame, partitions: int) -> DataFrame:
         key, owner = key[new], owner[new]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, dtype=np.int64)
         counts = np.diff(np.append(first, len(key)))
-        first, counts = first[counts > 1], counts[counts > 1]
+        often = np.isin(key[first], frequent.value)
+        met = often | (counts > 1)
+        first, counts, often = first[met], counts[met], often[met]
         if not len(first):
             return pd.DataFrame({"meeting": [], "class": [], "weight": []}, dtype="int64")
         names = np.add.reduceat(np.append(mix64(owner), np.uint64(0)), np.stack([first, first + counts], axis=1).ravel())[::2]
+        names[often] = mix64(key[first[often]])
         _, kept, weight = np.unique(names, return_index=True, return_counts=True)
         first, counts, names = first[kept], counts[kept], names[kept].view(np.int64)
         at = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
         return pd.DataFrame({"meeting": np.repeat(names, counts), "class": owner[at], "weight": np.repeat(weight, counts)})
 
     packed = docs.select("text").mapInPandas(index, "part long, keys binary, owners binary")
-    meetings = packed.groupBy("part").applyInPandas(meet, "meeting long, class long, weight long")
+    meetings = packed.repartition(partitions, "part").groupBy("part").applyInPandas(meet, "meeting long, class long, weight long")
     return meetings.groupBy("meeting", "class").agg(F.sum("weight").alias("weight"))
 
 
@@ -212,21 +247,32 @@ def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(sides.mapInPandas(compare, "a long, b long"), "plausible-pairs")
 
 
-def open_pairs(meetings: DataFrame, joined: DataFrame, classes: DataFrame, partitions: int) -> DataFrame:
+def open_pairs(meetings: DataFrame, joined: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs of classes that meet, are not yet connected, and may be similar enough.
 
     Pairs are formed and compared inside tasks, so that only those that pass
     become rows.  A large meeting is cut into parts, and each two parts are a
-    piece of work of their own.
+    piece of work of their own.  The largest component of a meeting has parts of
+    its own, which need no comparing with each other; so a large group that is
+    all but connected takes work in proportion to its size.
     """
     placed = meetings.select("meeting", "class").join(joined.withColumnRenamed("node", "class"), "class", "left")
     placed = placed.withColumn("component", F.coalesce("component", "class"))
-    unfinished = placed.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
-    unfinished = unfinished.where("low < high").selectExpr("meeting", f"CAST(ceil(n / {MEETING_PART}) AS INT) AS parts")
-    placed = placed.join(unfinished, "meeting").withColumn("part", F.expr("CAST(pmod(xxhash64(class), parts) AS INT)"))
-    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    held = placed.groupBy("meeting", "component").agg(F.count(F.lit(1)).alias("n"))
+    unfinished = held.groupBy("meeting").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.max("n").alias("own"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components"))
+    unfinished = unfinished.where("components > 1").selectExpr(
+        "meeting", "main", "own", "n - own AS others",
+        f"CAST(ceil((n - own) / {MEETING_PART}) AS INT) AS parts",
+        f"IF(n <= {MEETING_PART}, 0, CAST(ceil(own / {MEETING_PART}) AS INT)) AS main_parts",
+    )
+    unfinished = materialize(unfinished, "unfinished-meetings")
+    copies = unfinished.agg(F.sum(F.expr("own * parts + others * (parts + main_parts)"))).first()[0] or 0
+    tasks = tasks_for(meetings.sparkSession, copies, CLASSES_TOGETHER)
+    placed = placed.join(unfinished, "meeting").withColumn("in_main", F.expr("component = main AND main_parts > 0"))
+    placed = placed.withColumn("part", F.expr("CAST(IF(in_main, parts + pmod(xxhash64(class), main_parts), pmod(xxhash64(class), parts)) AS INT)"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0, IF(in_main, parts, parts + main_parts) - 1)")))
     placed = placed.withColumn("work", F.xxhash64("meeting", F.least("part", "other"), F.greatest("part", "other")))
-    placed = placed.withColumn("within", F.col("part") == F.col("other")).withColumn("task", F.pmod("work", F.lit(partitions)))
+    placed = placed.withColumn("within", F.col("part") == F.col("other")).withColumn("task", F.pmod("work", F.lit(tasks)))
     rows = placed.join(classes.select("class", "size", "sketch"), "class").select("task", "work", "within", "part", "class", "component", "size", "sketch")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -250,7 +296,7 @@ def open_pairs(meetings: DataFrame, joined: DataFrame, classes: DataFrame, parti
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), dtype=np.int64)
         return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return materialize(rows.groupBy("task").applyInPandas(compare, "a long, b long").distinct(), "open-pairs")
+    return materialize(rows.repartition(tasks, "task").groupBy("task").applyInPandas(compare, "a long, b long").distinct(), "open-pairs")
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -282,7 +328,6 @@ def linked_documents(docs: DataFrame) -> DataFrame:
 
     Rows with shingles are reachable by links if they have the same component.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -292,8 +337,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(sets, columns=["size", "class", "sketch"]).assign(doc_id=batch["doc_id"], text_key=batch["text_key"])
 
     described = materialize(docs.mapInPandas(describe, f"doc_id {kind}, text_key long, size long, class long, sketch binary"), "described")
-    partitions = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    meetings = materialize(shared_subsets(docs, partitions), "meetings")
+    total = described.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("shingles")).first()
+    meetings = materialize(shared_subsets(docs, total["rows"], total["shingles"]), "meetings")
 
     met = described.join(meetings.select("class").distinct(), "class")
     classes = met.groupBy("class").agg(lowest_row().alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
@@ -307,7 +352,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     links = verified(plausible(closest.select(F.col("lead").alias("a"), F.col("class").alias("b")), classes), classes, docs)
     joined = components(links)
 
-    rest = open_pairs(meetings, joined, classes, partitions)
+    rest = open_pairs(meetings, joined, classes)
     if not rest.isEmpty():
         joined = components(links.union(verified(rest, classes, docs)))
 
