@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollbook.functions.columns import complete_days
-from tollbook.operators import reports
+from tollbook.operators import counters, reports, series
 from tollbook.operators.store import FactStore
 from tollbook.plans import audits, ingest
-from tollbook.schema import FACT_SCHEMA
+from tollbook.schema import FACT_SCHEMA, SERIES_COLUMNS
 from tollbook.session import new_work_dir
 from tollbook.sources import payloads as pl
 from tollbook.streaming import jobs
@@ -143,3 +143,12 @@ def test_restated_answers_keep_what_later_ones_lack(spark, files):
     spark.createDataFrame([], "model string, input_per_million decimal(12,6), output_per_million decimal(12,6), cache_read_per_million decimal(12,6)").write.parquet(f"{folder}/price_list.parquet")
     store, _ = jobs.run_payload_stream(spark, folder, f"{folder}/facts", f"{folder}/progress", jobs.RESTATED_KINDS, day(9), "part-*", f"{folder}/stream", 1)
     assert {r["model"]: (r["input_tokens"], float(r["cost_usd"])) for r in store.read().collect()} == {"a": (7, 2.5), "b": (2, 1.5)}
+
+
+def test_long_series_are_dealt_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+    labels = [F.lit("a label").alias(c) for c in SERIES_COLUMNS]
+    samples = spark.range(3000).select(*labels, F.timestamp_seconds(F.col("id") * 7200).alias("ts"), F.col("id").cast("double").alias("value"))
+    tasks = counters.sample_deltas(samples).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("delta")).collect()
+    assert sum(t[1] for t in tasks) == 3000 and sum(t[2] for t in tasks) == 2999
+    assert max(t[1] for t in tasks) < 400
