@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tollbook.functions.columns import complete_days
-from tollbook.operators import counters, reports, series
+from tollbook.operators import counters, merge, reports, series
 from tollbook.operators.store import FactStore
 from tollbook.plans import audits, ingest
 from tollbook.schema import FACT_SCHEMA, SERIES_COLUMNS
@@ -152,3 +152,12 @@ def test_long_series_are_dealt_by_rows(spark, monkeypatch):
     tasks = counters.sample_deltas(samples).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("delta")).collect()
     assert sum(t[1] for t in tasks) == 3000 and sum(t[2] for t in tasks) == 2999
     assert max(t[1] for t in tasks) < 400
+
+
+def test_no_side_of_a_merge_is_sent_to_every_executor(spark, capsys):
+    facts, batch = (spark.range(n).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in FACT_SCHEMA]) for n in (5, 3))
+    merge.untouched_rows(facts, batch).explain()
+    merge.merge_batch(facts, batch, max_stored_id=5).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "BroadcastHashJoin" not in plans
+    assert merge.untouched_rows(facts, batch).count() == 2
