@@ -145,11 +145,21 @@ def test_restated_answers_keep_what_later_ones_lack(spark, files):
     assert {r["model"]: (r["input_tokens"], float(r["cost_usd"])) for r in store.read().collect()} == {"a": (7, 2.5), "b": (2, 1.5)}
 
 
+def long_series(spark):
+    labels = [F.lit("a label").alias(c) for c in SERIES_COLUMNS]
+    return spark.range(3000).select(*labels, F.timestamp_seconds(F.col("id") * 7200).alias("ts"), F.col("id").cast("double").alias("value"))
+
+
 def test_long_series_are_dealt_by_rows(spark, monkeypatch):
     monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
-    labels = [F.lit("a label").alias(c) for c in SERIES_COLUMNS]
-    samples = spark.range(3000).select(*labels, F.timestamp_seconds(F.col("id") * 7200).alias("ts"), F.col("id").cast("double").alias("value"))
-    tasks = counters.sample_deltas(samples).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("delta")).collect()
+    tasks = counters.sample_deltas(long_series(spark)).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("delta")).collect()
+    assert sum(t[1] for t in tasks) == 3000 and sum(t[2] for t in tasks) == 2999
+    assert max(t[1] for t in tasks) < 400
+
+
+def test_windows_are_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(series, "ROWS_PER_TASK", 100)
+    tasks = counters.counter_increase(long_series(spark)).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("increase")).collect()
     assert sum(t[1] for t in tasks) == 3000 and sum(t[2] for t in tasks) == 2999
     assert max(t[1] for t in tasks) < 400
 
