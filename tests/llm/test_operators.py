@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -117,6 +118,18 @@ def test_token_counts_and_ids_with_any_white_space(spark):
         assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    # Made-up words of four letters.
+    known = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4), 300_000)]
+    texts = [" ".join(known[i : i + 10_000]) for i in range(0, len(known), 10_000)]
+    encoder = token_records.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    first = [encoder.encode(t) for t in texts]
+    monkeypatch.setattr(encoder, "pre_token", None)
+    assert [encoder.encode(t) for t in texts] == first
+    unspaced = "日" * 5000
+    assert encoder.encode(unspaced) == encoder.whole(unspaced) and max(map(len, encoder)) < 100
+
+
 def test_records_start_after_those_of_all_earlier_files(spark):
     names = [f"file:/x/part-{part:05d}-8d1c-c{file:03d}.txt" for part in (0, 7, 99_999, 100_000) for file in (0, 1, 999, 1000, 1001)]
     rows = [(i, name, 0, 3 + i) for i, name in enumerate(names)]

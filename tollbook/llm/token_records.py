@@ -36,8 +36,10 @@ from tollbook.session import new_work_dir
 from tollbook.sources.tables import read_table
 
 END_ID = 0
-#: Distinct text parts that a worker remembers; with more of them it starts anew.
-REMEMBERED = 500_000
+#: Distinct text parts that a worker remembers, in about 200 MB; with more of them it starts anew.
+REMEMBERED = 1_300_000
+#: Parts with more characters seldom come again and are not remembered.
+LONG_PART = 40
 #: The parts of a text with more characters are not held all at once.
 LONG_TEXT = 1 << 20
 
@@ -115,30 +117,44 @@ class TextEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind).tobytes()
 
     def pre_token(self, text: str) -> bytes:
+        tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
+        return b"".join([self.id_bytes[token.id] for token in tokens])
+
+    def marks(self, text: str) -> bytes:
         found = self.pre_tokens.get(text)
         if found is None:
-            tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-            found = self.pre_tokens[text] = b"".join([self.id_bytes[token.id] for token in tokens])
+            found = self.pre_token(text)
+            if len(text) <= LONG_PART:
+                self.pre_tokens[text] = found
         return found
 
     def __missing__(self, part: str) -> bytes:
         on_new_line = part.startswith("\n")
         plain = PLAIN_WORD.match(part, on_new_line)
-        if plain and plain[1].isalpha():
-            ids = self.line_feed + self.pre_token(plain[1]) if on_new_line else self.pre_token(" " + plain[1])
-            ids += self.pre_token(plain[2])
-        else:
+        if not plain or not plain[1].isalpha():
             ids = self.whole(part if on_new_line else " " + part)
-        self[part] = ids
+        elif on_new_line:
+            ids = self.line_feed + self.pre_token(plain[1]) + self.marks(plain[2])
+        elif plain[2]:
+            ids = self[plain[1]] + self.marks(plain[2])
+        else:
+            ids = self.pre_token(" " + part)
+        if len(part) <= LONG_PART:
+            self[part] = ids
         return ids
 
     def part(self, text: str) -> bytes:
         """The ids of a part with any white space before it."""
         if text[0] == " " and not text.startswith(" \n"):
             return self[text[1:]]
-        if text[0] != "\n" and text not in self.pre_tokens:
-            self.pre_tokens[text] = self.whole(text)
-        return self[text] if text[0] == "\n" else self.pre_tokens[text]
+        if text[0] == "\n":
+            return self[text]
+        found = self.pre_tokens.get(text)
+        if found is None:
+            found = self.whole(text)
+            if len(text) <= LONG_PART:
+                self.pre_tokens[text] = found
+        return found
 
     def encode(self, text: str) -> bytes:
         if len(self) + len(self.pre_tokens) > REMEMBERED:
