@@ -130,6 +130,19 @@ def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
     assert encoder.encode(unspaced) == encoder.whole(unspaced) and max(map(len, encoder)) < 100
 
 
+def test_an_encoder_holds_a_bounded_number_of_words_and_keeps_those_that_recur(monkeypatch):
+    monkeypatch.setattr(token_records, "REMEMBERED", 1000)
+    encoder, encoded = token_records.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), []
+    pre_token = encoder.pre_token
+    monkeypatch.setattr(encoder, "pre_token", lambda text: encoded.append(text) or pre_token(text))
+    # Made-up words of four letters, each once, with one that comes again and again.
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4), 5000)]
+    text = " ".join(f"{word} often" if i % 100 == 0 else word for i, word in enumerate(words))
+    assert encoder.encode(text) == encoder.whole(text)
+    assert len(encoder) + len(encoder.pre_tokens) + len(encoder.earlier) <= 2000
+    assert encoded.count(" often") == 1
+
+
 def test_records_start_after_those_of_all_earlier_files(spark):
     names = [f"file:/x/part-{part:05d}-8d1c-c{file:03d}.txt" for part in (0, 7, 99_999, 100_000) for file in (0, 1, 999, 1000, 1001)]
     rows = [(i, name, 0, 3 + i) for i, name in enumerate(names)]

@@ -20,6 +20,7 @@ of ids, and the number of ids before it in its file.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
@@ -27,7 +28,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,19 +37,25 @@ from tollbook.session import new_work_dir
 from tollbook.sources.tables import read_table
 
 END_ID = 0
-#: Distinct text parts that a worker remembers, in about 200 MB; with more of them it starts anew.
-REMEMBERED = 1_300_000
+#: After so many new text parts a worker forgets those that it has not met since the last time; it never holds more than twice as many.
+REMEMBERED = 350_000
 #: Parts with more characters seldom come again and are not remembered.
 LONG_PART = 40
 #: The parts of a text with more characters are not held all at once.
 LONG_TEXT = 1 << 20
+#: Rows of the index that a worker holds at a time.
+INDEX_ROWS = 10_000
+
+INDEX = pa.schema(
+    {"key": pa.int64(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64(), "n_tokens": pa.int64(), "file_start": pa.int64(), "ids_crc32": pa.int64()}
+)
 
 PARTS = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 #: White space beyond the four characters above; a text with any is encoded in one piece.
 RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
-def masked_crc(data: bytes) -> int:
+def masked_crc(data: bytes | memoryview) -> int:
     """A crc32 turned by 15 bits plus a constant, so that checksums of data that holds checksums stay useful."""
     crc = zlib.crc32(data)
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
@@ -60,8 +67,8 @@ def frame(payload: bytes) -> bytes:
     return b"".join((length, struct.pack("<I", masked_crc(length)), payload, struct.pack("<I", masked_crc(payload))))
 
 
-def unframe(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """Offset and payload of each record; a damaged record raises ValueError."""
+def unframe(content: bytes | memoryview) -> Iterator[tuple[int, bytes | memoryview]]:
+    """Offset and payload of each record, copied only from bytes; a damaged record raises ValueError."""
     at = 0
     while at < len(content):
         head = content[at : at + 8]
@@ -98,6 +105,10 @@ class TextEncoder(dict):
     which one leading space is left out.  Most parts are letters with marks
     behind them, which are two pre-tokens; the vocabulary's model encodes these
     without the steps before it.
+
+    Most distinct parts come once, while few make up most of a text.  So when
+    the dictionary is full, its parts move to ``earlier``, from which those met
+    again return, and what was there before is forgotten.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -111,6 +122,7 @@ class TextEncoder(dict):
         self.kind = "<u2" if size <= 1 << 16 else "<u4"
         self.id_bytes = [np.array(i, dtype=self.kind).tobytes() for i in range(size)]
         self.pre_tokens: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.line_feed = self.whole("\n")
 
     def whole(self, text: str) -> bytes:
@@ -120,15 +132,22 @@ class TextEncoder(dict):
         tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
         return b"".join([self.id_bytes[token.id] for token in tokens])
 
+    def remember(self, known: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        if len(text) <= LONG_PART:
+            if len(self) + len(self.pre_tokens) >= REMEMBERED:
+                self.earlier = dict(self)
+                self.clear()
+                self.pre_tokens.clear()
+            known[text] = ids
+        return ids
+
     def marks(self, text: str) -> bytes:
         found = self.pre_tokens.get(text)
-        if found is None:
-            found = self.pre_token(text)
-            if len(text) <= LONG_PART:
-                self.pre_tokens[text] = found
-        return found
+        return self.remember(self.pre_tokens, text, self.pre_token(text)) if found is None else found
 
     def __missing__(self, part: str) -> bytes:
+        if (ids := self.earlier.pop(part, None)) is not None:
+            return self.remember(self, part, ids)
         on_new_line = part.startswith("\n")
         plain = PLAIN_WORD.match(part, on_new_line)
         if not plain or not plain[1].isalpha():
@@ -139,9 +158,7 @@ class TextEncoder(dict):
             ids = self[plain[1]] + self.marks(plain[2])
         else:
             ids = self.pre_token(" " + part)
-        if len(part) <= LONG_PART:
-            self[part] = ids
-        return ids
+        return self.remember(self, part, ids)
 
     def part(self, text: str) -> bytes:
         """The ids of a part with any white space before it."""
@@ -150,16 +167,9 @@ class TextEncoder(dict):
         if text[0] == "\n":
             return self[text]
         found = self.pre_tokens.get(text)
-        if found is None:
-            found = self.whole(text)
-            if len(text) <= LONG_PART:
-                self.pre_tokens[text] = found
-        return found
+        return self.remember(self.pre_tokens, text, self.whole(text)) if found is None else found
 
     def encode(self, text: str) -> bytes:
-        if len(self) + len(self.pre_tokens) > REMEMBERED:
-            self.clear()
-            self.pre_tokens.clear()
         if RARE_SPACE.search(text):
             return self.whole(text)
         if len(text) > LONG_TEXT or text.endswith("\n\n") or any(run in text for run in UNEVEN_SPACE):
@@ -184,15 +194,17 @@ def write_records(texts: DataFrame, tokenizer_file: str, folder: str, key: str =
     kind = text_encoder(tokenizer_file).kind
     end = np.array([END_ID], dtype=kind).tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file)
-        rows = (row for batch in batches for row in zip(batch["key"], batch["text"]))
-        yield from in_blocks((frame(struct.pack("<q", key) + encoder.encode(text) + end) for key, text in rows), b"\n")
+        # One text at a time becomes a string, not all of a batch.
+        rows = ((key.as_py(), text.as_py()) for batch in batches for key, text in zip(batch["key"], batch["text"]))
+        records = (frame(struct.pack("<q", key) + encoder.encode(text) + end) for key, text in rows)
+        yield from map(pa.RecordBatch.from_pandas, in_blocks(records, b"\n"))
 
     rows = texts.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     # The second column spreads rows that share a key.
     order = ["key", F.xxhash64("text")]
-    write_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(encode, "value binary"), "\n", folder)
+    write_blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, "value binary"), "\n", folder)
     return kind
 
 
@@ -204,19 +216,25 @@ def index_records(spark: SparkSession, folder: str, kind: str, index_folder: str
     (of the ids as 32-bit integers).
     """
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(path: str, content: memoryview) -> Iterator[tuple]:
+        start = 0
+        for offset, payload in unframe(content):
+            ids = np.frombuffer(payload, dtype=kind, offset=8)
+            yield struct.unpack_from("<q", payload)[0], path, offset, len(payload), len(ids), start, zlib.crc32(ids.astype("<u4").tobytes())
+            start += len(ids)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The files are larger than what else a worker holds, and all texts are encoded by now.
+        text_encoder.cache_clear()
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows, start = [], 0
-                for offset, payload in unframe(content):
-                    ids = np.frombuffer(payload, dtype=kind, offset=8)
-                    rows.append((struct.unpack_from("<q", payload)[0], path, offset, len(payload), len(ids), start, zlib.crc32(ids.astype("<u4").tobytes())))
-                    start += len(ids)
-                yield pd.DataFrame(rows, columns=["key", "file", "offset", "length", "n_tokens", "file_start", "ids_crc32"])
+                found = rows(path.as_py(), memoryview(content.as_buffer()))
+                while some := list(itertools.islice(found, INDEX_ROWS)):
+                    yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*some), INDEX)], schema=INDEX)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
     schema = "key long, file string, offset long, length long, n_tokens long, file_start long, ids_crc32 long"
-    files.mapInPandas(scan, schema).write.parquet(index_folder)
+    files.mapInArrow(scan, schema).write.parquet(index_folder)
     return spark.read.schema(schema).parquet(index_folder)
 
 
